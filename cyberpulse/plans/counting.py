@@ -11,6 +11,7 @@ from cyberpulse.operators import projections as P
 from cyberpulse.operators import ticks as T
 from cyberpulse.operators.filters import drop_protocol_noise
 from cyberpulse.operators.windows import tumbling_counts
+from cyberpulse.plans.sql import NOISE_FREE, as_ts, clean_country, location_key, tick_us
 from cyberpulse.sources.tables import attack_events, count_updates
 
 # Column order of a record keyed by type.
@@ -184,3 +185,151 @@ def changelog_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (latest.filter(F.col("u.reported_count").isNotNull())
             .select("count_key", F.col("u.reported_count").alias("count"),
                     F.col("u.batch_id").alias("batch_id")))
+
+
+# ------------------------------------------------------------------ reference SQL
+
+ATTACK_TYPE_COUNTS_SQL = f"""
+SELECT attack_type, count(*) AS count FROM attack_events WHERE {NOISE_FREE} GROUP BY attack_type
+"""
+
+ATTACK_TYPE_COUNTS_UNFILTERED_SQL = """
+SELECT attack_type, count(*) AS count FROM attack_events
+WHERE attack_type IS NOT NULL GROUP BY attack_type
+"""
+
+TYPE_COUNTRY_COUNTS_SQL = f"""
+WITH r AS (
+  SELECT attack_type, {clean_country()} AS country FROM attack_events
+  WHERE attack_type IS NOT NULL AND country_target IS NOT NULL)
+SELECT attack_type || '_' || country AS key, attack_type, country, count(*) AS count
+FROM r GROUP BY attack_type, country
+"""
+
+TARGET_COUNTS_SQL = f"""
+SELECT latitude, longitude, city_target AS city, country_target AS country, count(*) AS count
+FROM attack_events WHERE {NOISE_FREE}
+GROUP BY latitude, longitude, city_target, country_target
+"""
+
+RECORDS_KEYED_BY_TYPE_SQL = """
+SELECT attack_type AS key, event_id, event_ts, attack_type, attack_subtype, latitude, longitude,
+       country_target, city_target, attacker_ip, attack_port, ddos_attack_length, latitude2,
+       longitude2, attacker, city_origin, country_origin, ddos_origin_port, ddos_origin,
+       ddos_attack_bps, timestamp
+FROM attack_events
+"""
+
+TARGETS_BY_SUBTYPE_SQL = """
+SELECT event_id, attack_subtype AS key, latitude, longitude, city_target AS city,
+       country_target AS country
+FROM attack_events
+"""
+
+REGION_RECORDS_SQL = f"""
+SELECT event_id, event_ts, {location_key()} AS location_key, attack_type, attack_subtype,
+       timestamp, latitude, longitude, country_target AS country, city_target AS city
+FROM attack_events WHERE {NOISE_FREE}
+"""
+
+COUNT_SUMMARIES_SQL = f"""
+SELECT CAST(NULL AS VARCHAR) AS timestamp, CAST(count(*) AS INTEGER) AS count, attack_type
+FROM attack_events WHERE {NOISE_FREE} GROUP BY attack_type
+"""
+
+TYPE_COUNTRY_COUNTS_JOB_SQL = f"""
+SELECT 'type' AS kind, attack_type AS key, count(*) AS count FROM attack_events
+WHERE attack_type IS NOT NULL GROUP BY attack_type
+UNION ALL
+SELECT 'type_country' AS kind, attack_type || '_' || {clean_country()} AS key, count(*) AS count
+FROM attack_events WHERE attack_type IS NOT NULL AND country_target IS NOT NULL
+GROUP BY 2
+"""
+
+TUMBLING_TYPE_COUNTS_SQL = f"""
+WITH r AS (SELECT epoch_us(event_ts) - (epoch_us(event_ts) % 100000000) AS s, attack_type
+           FROM attack_events WHERE attack_type IS NOT NULL)
+SELECT {as_ts('s')} AS window_start, {as_ts('s + 100000000')} AS window_end, attack_type,
+       count(*) AS count
+FROM r GROUP BY s, attack_type
+"""
+
+
+def interval_counts_sql(every_us: int, line: bool = False) -> str:
+    """Noise-free count per type and interval of arrival time."""
+    extra = ", attack_type || '##' || CAST(count(*) AS VARCHAR) AS line" if line else ""
+    return f"""
+SELECT {as_ts('t')} AS tick, attack_type, count(*) AS count{extra}
+FROM (SELECT {tick_us('ingested_at', every_us)} AS t, attack_type FROM attack_events
+      WHERE {NOISE_FREE}) r
+GROUP BY t, attack_type
+"""
+
+
+INTERVAL_TYPE_COUNTS_SQL = interval_counts_sql(10_000_000)
+HOURLY_TYPE_COUNTS_SQL = interval_counts_sql(3_600_000_000)
+INTERVAL_TYPE_COUNTS_JOB_SQL = interval_counts_sql(10_000_000, line=True)
+
+
+def zero_filled_sql(every_us: int, line: bool = False) -> str:
+    """Every type seen so far at each tick, its interval count or 0."""
+    extra = ", attack_type || '##' || CAST(count AS VARCHAR) AS line" if line else ""
+    return f"""
+WITH c AS (SELECT {tick_us('ingested_at', every_us)} AS t, attack_type, count(*) AS n
+           FROM attack_events WHERE {NOISE_FREE} GROUP BY 1, 2),
+     ticks AS (SELECT DISTINCT t FROM c),
+     firsts AS (SELECT attack_type, min(t) AS f FROM c GROUP BY 1),
+     z AS (SELECT ticks.t, firsts.attack_type, coalesce(c.n, 0) AS count
+           FROM ticks JOIN firsts ON ticks.t >= firsts.f
+           LEFT JOIN c ON c.t = ticks.t AND c.attack_type = firsts.attack_type)
+SELECT {as_ts('t')} AS tick, attack_type, count{extra} FROM z
+"""
+
+
+INTERVAL_TYPE_COUNTS_ZERO_FILLED_SQL = zero_filled_sql(10_000_000)
+INTERVAL_TYPE_COUNTS_ZERO_FILLED_JOB_SQL = zero_filled_sql(10_000, line=True)
+
+CUMULATIVE_TYPE_COUNTS_SQL = f"""
+WITH c AS (SELECT {tick_us('ingested_at', 3_000_000)} AS t, attack_type, count(*) AS n
+           FROM attack_events WHERE {NOISE_FREE} GROUP BY 1, 2),
+     ticks AS (SELECT DISTINCT t FROM c)
+SELECT {as_ts('ticks.t')} AS tick, c.attack_type, sum(c.n) AS count
+FROM ticks JOIN c ON c.t <= ticks.t GROUP BY ticks.t, c.attack_type
+"""
+
+
+def running_sums_sql(source: str, key: str, at_us: str, value: str, where: str) -> str:
+    """Per 3.6-second tick, every key's sum of values timed before the tick."""
+    return f"""
+WITH i AS (SELECT {at_us} AS a, {key} AS k, {value} AS v FROM {source} WHERE {where}),
+     c AS (SELECT a - (a % 3600000) + 3600000 AS t, k, sum(v) AS v FROM i GROUP BY 1, 2),
+     ticks AS (SELECT DISTINCT t FROM c)
+SELECT {as_ts('ticks.t')} AS tick, c.k AS {key}, CAST(sum(c.v) AS BIGINT) AS total
+FROM ticks JOIN c ON c.t <= ticks.t GROUP BY ticks.t, c.k
+"""
+
+
+RUNNING_SUM_SNAPSHOTS_SQL = running_sums_sql(
+    f"(SELECT {tick_us('ingested_at', 10_000_000)} - 10000000 AS s, attack_type, count(*) AS n "
+    f"FROM attack_events WHERE {NOISE_FREE} GROUP BY 1, 2) w",
+    "attack_type", "s", "n", "TRUE")
+
+COUNT_UPDATE_SUMS_SQL = running_sums_sql(
+    "count_updates", "count_key", "epoch_us(emitted_at)", "reported_count",
+    "count_key IS NOT NULL AND reported_count IS NOT NULL")
+
+TYPE_COUNT_UPDATE_STREAM_SQL = f"""
+WITH c AS (SELECT {tick_us('ingested_at', 10_000_000)} AS t, attack_type, count(*) AS n
+           FROM attack_events WHERE {NOISE_FREE} GROUP BY 1, 2)
+SELECT {as_ts('t')} AS tick, attack_type,
+       CAST(sum(n) OVER (PARTITION BY attack_type ORDER BY t) AS BIGINT) AS count
+FROM c
+"""
+
+CHANGELOG_LATEST_COUNTS_SQL = """
+WITH l AS (SELECT count_key, reported_count AS count, batch_id,
+                  row_number() OVER (PARTITION BY count_key
+                                     ORDER BY batch_id DESC, update_id DESC) AS r
+           FROM count_updates WHERE count_key IS NOT NULL)
+SELECT count_key, count, batch_id FROM l WHERE r = 1 AND count IS NOT NULL
+"""
