@@ -85,7 +85,8 @@ def recent_locations(records: DataFrame, every: str | int = "10 seconds", n: int
                .select("chunk", "latitude", "longitude", "a.last_us", "a.last_seq"))
     summary = _top_n(summary, "chunk", n)
     last_chunk = pruned.agg(F.max("chunk")).scalar()
-    seeds = (summary.withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, last_chunk)))
+    seeds = (summary.filter(F.col("chunk") < last_chunk)
+             .withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, last_chunk, F.lit(1).cast("long"))))
              .groupBy("chunk", "latitude", "longitude")
              .agg(F.max(F.struct("last_us", "last_seq")).alias("a"))
              .select("chunk", "latitude", "longitude", "a.last_us", "a.last_seq"))

@@ -78,7 +78,8 @@ def carry_range(keyed: DataFrame, ticks: DataFrame, every: str | int, start: str
     stop = last_bucket if end is None else F.coalesce(
         bucket_of(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"), every, per_bucket), last_bucket)
     spread = keyed.withColumn(
-        "_bucket", F.explode(F.sequence(bucket_of(start, every, per_bucket), stop)))
+        "_bucket", F.explode(F.sequence(bucket_of(start, every, per_bucket), stop,
+                                        F.lit(1).cast("long"))))
     joined = spread.join(sized_broadcast(t, max_broadcast_rows), "_bucket")
     keep = F.col(tick) >= F.col(start)
     if end is not None:
