@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cyberpulse.operators import spatial as G
 from cyberpulse.operators.filters import drop_protocol_noise, positive_hotspots as keep_positive
 from cyberpulse.plans.ingest import staged_feed_records
+from cyberpulse.plans.sql import IN_BOX, NOISE_FREE, as_ts, cell, tick_us
 from cyberpulse.schemas import NYC_BOX
 from cyberpulse.sources.tables import attack_events, grid_lines
 
@@ -127,3 +128,176 @@ def feed_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = staged_feed_records(spark, data_dir, noise_free=True)
     counts = G.cell_counts(staged, "ts", TICK, NYC_BOX)
     return G.ordered_hotspots(keep_positive(G.getis_ord(counts, NYC_BOX)))
+
+
+# ------------------------------------------------------------------ reference SQL
+# Dense statements over the full grid x ticks, independent of the sparse plan.
+
+_BOX_CELLS = f"""
+  SELECT event_id, event_ts, attack_type, latitude, longitude, cell_lat, cell_lon
+  FROM (SELECT *, {cell('latitude')} AS cell_lat, {cell('longitude')} AS cell_lon
+        FROM attack_events WHERE {NOISE_FREE}) WHERE {IN_BOX}"""
+
+
+def _base(every_us: int, rows: str = _BOX_CELLS, ts: str = "event_ts") -> str:
+    """CTEs: in-box rows, cell counts per tick, ticks, moments, grid, blocks, sparse sums."""
+    return f"""
+rows AS ({rows}),
+cc AS (SELECT {tick_us(ts, every_us)} AS t, cell_lat, cell_lon, count(*) AS x
+       FROM rows GROUP BY 1, 2, 3),
+ticks AS (SELECT DISTINCT t FROM cc),
+mom AS (SELECT t, sum(x) AS s1, sum(x * x) AS s2 FROM cc GROUP BY t),
+grid AS (SELECT a AS cell_lat, b AS cell_lon FROM range(4050, 4091) r1(a), range(-7425, -7369) r2(b)),
+blk AS (SELECT g.cell_lat, g.cell_lon, n.cell_lat AS nl, n.cell_lon AS nn FROM grid g JOIN grid n
+        ON abs(g.cell_lat - n.cell_lat) <= 1 AND abs(g.cell_lon - n.cell_lon) <= 1),
+w AS (SELECT cell_lat, cell_lon, count(*) AS w FROM blk GROUP BY 1, 2),
+lsum AS (SELECT cc.t, blk.cell_lat, blk.cell_lon, sum(cc.x) AS l FROM cc
+         JOIN blk ON cc.cell_lat = blk.nl AND cc.cell_lon = blk.nn GROUP BY 1, 2, 3),
+dense AS (SELECT ticks.t, grid.cell_lat, grid.cell_lon FROM ticks, grid),
+std AS (SELECT d.t, d.cell_lat, d.cell_lon, coalesce(l.l, 0) AS l, w.w, m.s1, m.s2,
+               m.s1 / 2296.0 AS mean, sqrt(m.s2 / 2296.0 - (m.s1 / 2296.0) * (m.s1 / 2296.0)) AS s
+        FROM dense d JOIN w USING (cell_lat, cell_lon) JOIN mom m USING (t)
+        LEFT JOIN lsum l USING (t, cell_lat, cell_lon)),
+gstd AS (SELECT t, cell_lat, cell_lon,
+                CASE WHEN s * sqrt((2296.0 * w - w * w) / 2295.0) = 0 THEN NULL
+                     ELSE (l - mean * w) / (s * sqrt((2296.0 * w - w * w) / 2295.0)) END AS gscore
+         FROM std)"""
+
+
+def _legacy(n: int, divisor: int) -> str:
+    """CTE ``gleg``: the as-coded score of every box cell at every tick."""
+    return f"""
+cum AS (SELECT ticks.t, cc.cell_lat, cc.cell_lon, sum(cc.x) AS xx FROM ticks
+        JOIN cc ON cc.t <= ticks.t GROUP BY 1, 2, 3),
+leg AS (SELECT d.t, d.cell_lat, d.cell_lon, m.s1 AS s_total,
+               coalesce(c1.xx, 0) + coalesce(c2.xx, 0) + coalesce(c3.xx, 0) AS dd
+        FROM dense d JOIN mom m USING (t)
+        LEFT JOIN cum c1 ON c1.t = d.t AND c1.cell_lat = d.cell_lat - 1 AND c1.cell_lon = d.cell_lon - 1
+        LEFT JOIN cum c2 ON c2.t = d.t AND c2.cell_lat = d.cell_lat AND c2.cell_lon = d.cell_lon
+        LEFT JOIN cum c3 ON c3.t = d.t AND c3.cell_lat = d.cell_lat + 1 AND c3.cell_lon = d.cell_lon + 1),
+gleg AS (SELECT t, cell_lat, cell_lon,
+                CASE WHEN s_total = 0 THEN 0.0
+                     ELSE (3.0 * dd - 9.0 * (s_total / {n}.0))
+                          / (sqrt(s_total * s_total / {n}.0 - (s_total / {n}.0) * (s_total / {n}.0))
+                             * sqrt((9.0 * {n} - 81.0) / {divisor}.0)) END AS gscore
+         FROM leg)"""
+
+
+_FED = r"""
+fed AS (SELECT DISTINCT cell_lat, cell_lon FROM (
+          SELECT TRY_CAST(regexp_extract(b, '^([+-]?[0-9]+)(,|##)([+-]?[0-9]+)$', 1) AS INTEGER) AS cell_lat,
+                 TRY_CAST(regexp_extract(b, '^([+-]?[0-9]+)(,|##)([+-]?[0-9]+)$', 3) AS INTEGER) AS cell_lon
+          FROM (SELECT regexp_replace(line, '[()"\s]', '', 'g') AS b FROM grid_lines)
+          WHERE regexp_matches(b, '^([+-]?[0-9]+)(,|##)([+-]?[0-9]+)$'))
+        WHERE cell_lat BETWEEN 4050 AND 4090 AND cell_lon BETWEEN -7425 AND -7370)"""
+
+
+def _ordered(src: str, line: bool = False) -> str:
+    extra = (", CAST(t // 1000 AS VARCHAR) || '##' || CAST(cell_lat AS VARCHAR) || '##' || "
+             "CAST(cell_lon AS VARCHAR) || '##' || printf('%.6f', gscore) AS line") if line else ""
+    return f"""
+SELECT {as_ts('t')} AS tick,
+       CAST(row_number() OVER (PARTITION BY t ORDER BY round(gscore, 6), cell_lat, cell_lon)
+            AS INTEGER) AS position,
+       cell_lat, cell_lon, gscore{extra}
+FROM {src}"""
+
+
+BOX_ATTACKS_SQL = f"""
+SELECT event_id, event_ts, attack_type, latitude, longitude, cell_lat, cell_lon,
+       CAST(cell_lat AS VARCHAR) || '##' || CAST(cell_lon AS VARCHAR) AS coords
+FROM ({_BOX_CELLS})
+"""
+
+CELL_COUNTS_SQL = f"WITH {_base(10_000_000)} SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, x AS count FROM cc"
+
+CUMULATIVE_CELL_COUNTS_SQL = f"""
+WITH {_base(10_000_000)},
+cum AS (SELECT ticks.t, cc.cell_lat, cc.cell_lon, sum(cc.x) AS xx FROM ticks
+        JOIN cc ON cc.t <= ticks.t GROUP BY 1, 2, 3)
+SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, CAST(xx AS BIGINT) AS count FROM cum
+"""
+
+GRID_MOMENTS_SQL = f"""
+WITH {_base(10_000_000)}
+SELECT {as_ts('t')} AS tick, CAST(s1 AS BIGINT) AS total, s1 / 2296.0 AS mean,
+       sqrt(s2 / 2296.0 - (s1 / 2296.0) * (s1 / 2296.0)) AS stddev FROM mom
+"""
+
+GRID_MOMENTS_LEGACY_SQL = f"""
+WITH {_base(10_000_000)}
+SELECT {as_ts('t')} AS tick, CAST(s1 AS BIGINT) AS total, s1 / 2200.0 AS mean,
+       sqrt(s1 * s1 / 2200.0 - (s1 / 2200.0) * (s1 / 2200.0)) AS stddev FROM mom
+"""
+
+NEIGHBORHOOD_SUMS_SQL = f"""
+WITH {_base(10_000_000)}
+SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, CAST(l AS BIGINT) AS sum_wx,
+       CAST(w AS INTEGER) AS sum_w, CAST(w AS INTEGER) AS sum_ww
+FROM std WHERE l > 0
+"""
+
+GETIS_ORD_SCORES_SQL = f"""
+WITH {_base(10_000_000)}
+SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, gscore FROM gstd
+"""
+
+POSITIVE_HOTSPOTS_SQL = f"""
+WITH {_base(10_000_000)}
+SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, gscore FROM gstd
+WHERE gscore IS NOT NULL AND NOT isnan(gscore) AND gscore > 0
+"""
+
+ORDERED_HOTSPOTS_SQL = f"""
+WITH {_base(10_000_000)},
+pos AS (SELECT * FROM gstd WHERE gscore IS NOT NULL AND NOT isnan(gscore) AND gscore > 0)
+{_ordered('pos')}
+"""
+
+DAILY_HOTSPOTS_SQL = f"""
+WITH {_base(86_400_000_000)},
+pos AS (SELECT * FROM gstd WHERE gscore IS NOT NULL AND NOT isnan(gscore) AND gscore > 0)
+{_ordered('pos')}
+"""
+
+FED_CELL_HOTSPOTS_SQL = f"""
+WITH {_base(10_000_000)}, {_FED}
+SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, gscore FROM gstd JOIN fed USING (cell_lat, cell_lon)
+WHERE gscore IS NOT NULL AND NOT isnan(gscore) AND gscore > 0
+"""
+
+HOTSPOT_JOB_SQL = f"""
+WITH {_base(10_000_000)}, {_FED},
+pos AS (SELECT gstd.* FROM gstd JOIN fed USING (cell_lat, cell_lon)
+        WHERE gscore IS NOT NULL AND NOT isnan(gscore) AND gscore > 0)
+{_ordered('pos', line=True)}
+"""
+
+GETIS_ORD_LEGACY_SCORES_SQL = f"""
+WITH {_base(10_000_000)}, {_legacy(2200, 2200)}
+SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, gscore FROM gleg
+"""
+
+HOTSPOT_LEGACY_JOB_SQL = f"""
+WITH {_base(10_000_000)}, {_legacy(2200, 2200)}, {_FED},
+pos AS (SELECT gleg.* FROM gleg JOIN fed USING (cell_lat, cell_lon)
+        WHERE gscore IS NOT NULL AND NOT isnan(gscore) AND gscore > 0)
+{_ordered('pos', line=True)}
+"""
+
+HOTSPOT_LEGACY_ALL_CELLS_JOB_SQL = f"""
+WITH {_base(10_000_000)}, {_legacy(2276, 2275)}, {_FED}
+SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, gscore,
+       CAST(t // 1000 AS VARCHAR) || '##' || CAST(cell_lat AS VARCHAR) || '##' ||
+       CAST(cell_lon AS VARCHAR) || '##' ||
+       CASE WHEN gscore IS NULL THEN 'null' ELSE printf('%.6f', gscore) END AS line
+FROM gleg JOIN fed USING (cell_lat, cell_lon)
+"""
+
+LEGACY_SCORE_COMPARISON_SQL = f"""
+WITH {_base(10_000_000)}, {_legacy(2200, 2200)}
+SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, gstd.gscore AS standard, gleg.gscore AS legacy,
+       coalesce(gstd.gscore > 0 AND gleg.gscore > 0, FALSE) AS both_positive
+FROM gstd JOIN gleg USING (t, cell_lat, cell_lon)
+WHERE gstd.gscore > 0 OR gleg.gscore > 0
+"""
