@@ -59,3 +59,44 @@ def print_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("text_lines").alias("source"), F.col("received_at").alias("ts"),
         F.coalesce("line", F.lit("null")).alias("text"))
     return events.unionByName(feed).unionByName(letters).unionByName(texts)
+
+
+# ------------------------------------------------------------------ reference SQL
+
+# Full Unicode lower-casing maps the dotted capital I to 'i' plus a combining dot,
+# which DuckDB's lower() does not; the replace spells that mapping out.
+WORD_COUNT_JOB_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(lower(replace(line, 'İ', 'i' || chr(775))), '[^a-z0-9_]+')) AS word
+      FROM text_lines WHERE line IS NOT NULL)
+WHERE word <> '' GROUP BY word
+"""
+
+WORD_COUNTS_JAVA_SPLIT_SQL = """
+WITH words AS (
+  SELECT unnest(regexp_split_to_array(lower(replace(line, 'İ', 'i' || chr(775))), '[^a-z0-9_]+')) AS word
+  FROM text_lines WHERE line IS NOT NULL),
+lead_empty AS (SELECT '' AS word FROM text_lines
+            WHERE line IS NOT NULL AND regexp_matches(lower(replace(line, 'İ', 'i' || chr(775))), '^[^a-z0-9_]'))
+SELECT word, count(*) AS count
+FROM (SELECT word FROM words WHERE word <> '' UNION ALL SELECT word FROM lead_empty)
+GROUP BY word
+"""
+
+
+def hopping_sql(index: int, name: str) -> str:
+    """Counts of field ``index`` in 10-second windows sliding every second."""
+    return f"""
+WITH r AS (SELECT epoch_us(received_at) - (epoch_us(received_at) % 1000000) AS s0,
+                  string_split(line, ' ')[{index + 1}] AS k
+           FROM letter_lines WHERE line IS NOT NULL),
+w AS (SELECT s0 - i * 1000000 AS s, k FROM r, range(0, 10) t(i) WHERE k IS NOT NULL)
+SELECT timezone('UTC', make_timestamp(s)) AS window_start,
+       timezone('UTC', make_timestamp(s + 10000000)) AS window_end, k AS {name},
+       count(*) AS count
+FROM w GROUP BY s, k
+"""
+
+
+LETTER_HOPPING_COUNTS_JOB_SQL = hopping_sql(2, "letter")
+LETTER_TIME_FIELD_COUNTS_SQL = hopping_sql(1, "key")
