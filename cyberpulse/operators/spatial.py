@@ -212,7 +212,8 @@ def _tick_vectors(sums: DataFrame, value: str, box: Box, extra: list[str]) -> Da
     and then its value, so no per-cell lookup is needed.
     """
     idx = (F.col("cell_lat") - box.lat_min) * box.n_lon + (F.col("cell_lon") - box.lon_min)
-    per_tick = (sums.groupBy("tick")
+    by = ["tick_bucket", "tick"] if "tick_bucket" in sums.columns else ["tick"]
+    per_tick = (sums.groupBy(*by)
                 .agg(F.array_sort(F.collect_list(F.struct(idx.alias("i"),
                                                           F.col(value).cast("long").alias("x"))))
                      .alias("e"),
@@ -269,7 +270,8 @@ def diagonal_totals(counts: DataFrame, every: str | int, box: Box = NYC_BOX) ->
          .filter(in_box("cell_lat", "cell_lon", box))
          .groupBy("tick", "cell_lat", "cell_lon").agg(F.sum("count").alias("d")))
     ticks = tick_moments(counts).select("tick", F.col("total").alias("S"))
-    return snapshot_totals(d, ["cell_lat", "cell_lon"], every, "d", "D", ticks=ticks)
+    return snapshot_totals(d, ["cell_lat", "cell_lon"], every, "d", "D", ticks=ticks,
+                           keep_bucket=True)
 
 
 def _legacy_score(D: Column, S: Column, n: int, divisor: int) -> Column:
@@ -288,7 +290,8 @@ def getis_ord_legacy(counts: DataFrame, every: str | int, box: Box = NYC_BOX,
     ``-9*mean/denominator``, below 0)."""
     dt = diagonal_totals(counts, every, box)
     return dt.select("tick", "cell_lat", "cell_lon",
-                     _legacy_score(F.col("D"), F.col("S"), n, divisor).alias("gscore"))
+                     _legacy_score(F.col("D"), F.col("S"), n, divisor).alias("gscore"),
+                     "tick_bucket")
 
 
 def getis_ord_legacy_dense(counts: DataFrame, every: str | int, box: Box = NYC_BOX,
@@ -335,7 +338,8 @@ def ordered_hotspots(scores: DataFrame, score: str = "gscore") -> DataFrame:
     """Number every scored cell of a tick in ascending order of its score
     (rounded to 6 places), ties broken by cell.  Nothing is cut: the window
     partition of a tick holds at most one row per box cell."""
-    w = Window.partitionBy("tick").orderBy(F.round(score, 6), "cell_lat", "cell_lon")
+    by = ["tick_bucket", "tick"] if "tick_bucket" in scores.columns else ["tick"]
+    w = Window.partitionBy(*by).orderBy(F.round(score, 6), "cell_lat", "cell_lon")
     return scores.select("tick", F.row_number().over(w).alias("position"),
                          "cell_lat", "cell_lon", score)
 
@@ -343,7 +347,13 @@ def ordered_hotspots(scores: DataFrame, score: str = "gscore") -> DataFrame:
 def score_line(tick: str = "tick", score: str = "gscore") -> Column:
     """``tickMillis##cell_lat##cell_lon##score`` with the score to 6 decimals."""
     g = F.col(score)
-    text = F.when(g.isNull(), F.lit("null")).otherwise(F.format_string("%.6f", g))
+    # A decimal cast rounds like Java's %.6f and is much cheaper; only a
+    # negative value that rounds to zero needs its sign put back.
+    fixed = g.try_cast("decimal(38,6)").cast("string")
+    text = (F.when(g.isNull(), F.lit("null"))
+            .when(fixed.isNull(), F.format_string("%.6f", g))
+            .when((g < 0) & (fixed == "0.000000"), F.lit("-0.000000"))
+            .otherwise(fixed))
     return F.concat_ws("##", F.unix_millis(tick).cast("string"), F.col("cell_lat").cast("string"),
                        F.col("cell_lon").cast("string"), text)
 

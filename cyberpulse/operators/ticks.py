@@ -66,12 +66,18 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_TICK_ROWS) -> DataF
 def carry_range(keyed: DataFrame, ticks: DataFrame, every: str | int, start: str = "start",
                 end: str | None = None, tick: str = "tick",
                 per_bucket: int = TICKS_PER_BUCKET,
-                max_broadcast_rows: int = BROADCAST_TICK_ROWS) -> DataFrame:
+                max_broadcast_rows: int = BROADCAST_TICK_ROWS,
+                keep_bucket: bool = False) -> DataFrame:
     """Every row of ``keyed`` at every tick of ``ticks`` from its ``start`` on,
     and before its ``end`` when ``end`` is given and not null.
 
     Returns ``tick`` plus the columns of ``keyed`` (``start`` and ``end``
-    dropped); per-tick columns of ``ticks`` are kept.
+    dropped); per-tick columns of ``ticks`` are kept.  With ``keep_bucket``
+    the (small) expanded key rows are hash-partitioned by tick bucket before
+    the join, and the bucket is kept as ``tick_bucket``: the carried rows of
+    one tick then share a partition, so a later per-tick window or aggregate
+    partitioned by ``(tick_bucket, tick)`` needs no shuffle of the carried
+    rows themselves.
     """
     t = ticks.withColumn("_bucket", bucket_of(tick, every, per_bucket)).cache()
     last_bucket = t.agg(F.max("_bucket")).scalar()
@@ -80,12 +86,18 @@ def carry_range(keyed: DataFrame, ticks: DataFrame, every: str | int, start: str
     spread = keyed.withColumn(
         "_bucket", F.explode(F.sequence(bucket_of(start, every, per_bucket), stop,
                                         F.lit(1).cast("long"))))
+    if keep_bucket:
+        # An explicit partition count: the key rows are few, but each expands
+        # into many carried rows, so adaptive coalescing must not merge them.
+        parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = spread.repartition(parts, "_bucket")
     joined = spread.join(sized_broadcast(t, max_broadcast_rows), "_bucket")
     keep = F.col(tick) >= F.col(start)
     if end is not None:
         keep = keep & (F.col(end).isNull() | (F.col(tick) < F.col(end)))
-    drop = ["_bucket", start] + ([end] if end is not None else [])
-    return joined.filter(keep).drop(*drop)
+    drop = [start] + ([end] if end is not None else [])
+    out = joined.filter(keep).drop(*drop)
+    return out.withColumnRenamed("_bucket", "tick_bucket") if keep_bucket else out.drop("_bucket")
 
 
 def carry_forward(keyed: DataFrame, ticks: DataFrame, every: str | int,
@@ -157,7 +169,7 @@ def zero_filled(counts: DataFrame, keys: Sequence[str], every: str | int,
 
 def snapshot_totals(counts: DataFrame, keys: Sequence[str], every: str | int,
                     value: str = "count", out: str = "total",
-                    ticks: DataFrame | None = None) -> DataFrame:
+                    ticks: DataFrame | None = None, keep_bucket: bool = False) -> DataFrame:
     """At every tick, each key seen so far with the sum of its values up to
     and including that tick.  Totals never fall and keys never leave.
 
@@ -168,4 +180,5 @@ def snapshot_totals(counts: DataFrame, keys: Sequence[str], every: str | int,
     sparse = counts.select("tick", *keys, F.col(value).alias("_v"))
     totals = running_total(sparse, keys, "tick", "_v", out, every).drop("_v")
     totals = next_tick(totals, keys).withColumnRenamed("tick", "_start")
-    return _ordered(carry_range(totals, ticks, every, "_start", "next_tick"), keys)
+    return _ordered(carry_range(totals, ticks, every, "_start", "next_tick",
+                                keep_bucket=keep_bucket), keys)
