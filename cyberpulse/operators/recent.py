@@ -16,8 +16,7 @@ attack.  Two facts keep this exact and bounded:
 
 from __future__ import annotations
 
-import heapq
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,28 +34,42 @@ def _top_n(df: DataFrame, group: str, n: int) -> DataFrame:
 
 
 def _scanner(n: int):
+    """The per-chunk scan.  Rows of a tick's interval are later than every
+    row of earlier ticks, so the new ranking is the tick's own locations
+    (latest first) followed by the previous ranking minus those locations,
+    cut to ``n``: a linear merge, no sort of the state."""
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        state: dict[tuple[float, float], tuple[int, int]] = {}
-        seeds = pdf[pdf["tick"].isna()]
-        for lat, lon, us, seq in zip(seeds["latitude"], seeds["longitude"], seeds["last_us"],
-                                     seeds["last_seq"]):
-            state[(lat, lon)] = (int(us), int(seq))
-        rows = pdf[pdf["tick"].notna()].sort_values("tick")
         chunk = int(pdf["chunk"].iloc[0])
-        out = []
-        for tick, part in rows.groupby("tick", sort=True):
-            for lat, lon, us, seq in zip(part["latitude"], part["longitude"], part["last_us"],
-                                         part["last_seq"]):
-                key = (lat, lon)
-                cur = state.get(key)
-                if cur is None or (int(us), int(seq)) > cur:
-                    state[key] = (int(us), int(seq))
-            top = heapq.nlargest(n, state.items(), key=lambda kv: kv[1])
-            state = dict(top)
-            for rank, ((lat, lon), (us, _)) in enumerate(top, start=1):
-                out.append((chunk, int(tick), rank, lat, lon, us))
-        return pd.DataFrame(out, columns=["chunk", "tick", "rank", "latitude", "longitude",
-                                          "last_us"])
+        seeds = pdf[pdf["tick"].isna()].sort_values(["last_us", "last_seq"], ascending=False)
+        state = list(zip(zip(seeds["latitude"], seeds["longitude"]), seeds["last_us"]))[:n]
+        rows = pdf[pdf["tick"].notna()].sort_values(["tick", "last_us", "last_seq"],
+                                                    ascending=[True, False, False])
+        ticks = rows["tick"].to_numpy(dtype="int64")
+        locs = list(zip(rows["latitude"], rows["longitude"]))
+        last = rows["last_us"].to_numpy(dtype="int64")
+        bounds = np.flatnonzero(np.diff(ticks)) + 1
+        starts = np.concatenate([[0], bounds]).astype(int) if len(ticks) else []
+        ends = np.concatenate([bounds, [len(ticks)]]).astype(int) if len(ticks) else []
+        out_tick, out_rank, out_lat, out_lon, out_us = [], [], [], [], []
+        for a, b in zip(starts, ends):
+            fresh = [(locs[i], int(last[i])) for i in range(a, b)][:n]
+            seen = {loc for loc, _ in fresh}
+            state = fresh + [e for e in state if e[0] not in seen][: n - len(fresh)]
+            k = len(state)
+            out_tick.append(np.full(k, ticks[a], dtype="int64"))
+            out_rank.append(np.arange(1, k + 1, dtype="int32"))
+            out_lat.extend(loc[0] for loc, _ in state)
+            out_lon.extend(loc[1] for loc, _ in state)
+            out_us.extend(us for _, us in state)
+        if not out_tick:
+            return pd.DataFrame({"chunk": [], "tick": [], "rank": [], "latitude": [],
+                                 "longitude": [], "last_us": []})
+        size = sum(len(t) for t in out_tick)
+        return pd.DataFrame({
+            "chunk": np.full(size, chunk, dtype="int64"), "tick": np.concatenate(out_tick),
+            "rank": np.concatenate(out_rank), "latitude": np.asarray(out_lat, dtype="float64"),
+            "longitude": np.asarray(out_lon, dtype="float64"),
+            "last_us": np.asarray(out_us, dtype="int64")})
     return scan
 
 
