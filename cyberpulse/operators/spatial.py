@@ -255,6 +255,23 @@ def cumulative_cell_counts(counts: DataFrame, every: str | int) -> DataFrame:
         .withColumnRenamed("count_total", "count")
 
 
+def diagonal_increments(counts: DataFrame, box: Box = NYC_BOX) -> DataFrame:
+    """``tick, cell_lat, cell_lon, d``: each interval count scattered to the
+    three diagonal box cells it feeds, (a-1, b-1), (a, b) and (a+1, b+1)."""
+    return (counts.select("tick", "count", "cell_lat", "cell_lon",
+                          F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("k"))
+            .select("tick", "count", (F.col("cell_lat") + F.col("k")).alias("cell_lat"),
+                    (F.col("cell_lon") + F.col("k")).alias("cell_lon"))
+            .filter(in_box("cell_lat", "cell_lon", box))
+            .groupBy("tick", "cell_lat", "cell_lon").agg(F.sum("count").alias("d")))
+
+
+def carried_diagonal_totals(d: DataFrame, ticks: DataFrame, every: str | int) -> DataFrame:
+    """Accumulate diagonal increments across ``ticks`` (with their ``S``)."""
+    return snapshot_totals(d, ["cell_lat", "cell_lon"], every, "d", "D", ticks=ticks,
+                           keep_bucket=True)
+
+
 def diagonal_totals(counts: DataFrame, every: str | int, box: Box = NYC_BOX) -> DataFrame:
     """``tick, cell_lat, cell_lon, D, S`` for box cells with D > 0.
 
@@ -263,18 +280,11 @@ def diagonal_totals(counts: DataFrame, every: str | int, box: Box = NYC_BOX) ->
     to the three diagonal cells it feeds, and the sums are carried and
     accumulated across ticks.
     """
-    d = (counts.select("tick", "count", "cell_lat", "cell_lon",
-                       F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("k"))
-         .select("tick", "count", (F.col("cell_lat") + F.col("k")).alias("cell_lat"),
-                 (F.col("cell_lon") + F.col("k")).alias("cell_lon"))
-         .filter(in_box("cell_lat", "cell_lon", box))
-         .groupBy("tick", "cell_lat", "cell_lon").agg(F.sum("count").alias("d")))
     ticks = tick_moments(counts).select("tick", F.col("total").alias("S"))
-    return snapshot_totals(d, ["cell_lat", "cell_lon"], every, "d", "D", ticks=ticks,
-                           keep_bucket=True)
+    return carried_diagonal_totals(diagonal_increments(counts, box), ticks, every)
 
 
-def _legacy_score(D: Column, S: Column, n: int, divisor: int) -> Column:
+def legacy_score(D: Column, S: Column, n: int, divisor: int) -> Column:
     nd = F.lit(float(n))
     s_total = S.cast("double")
     mean = s_total / nd
@@ -290,7 +300,7 @@ def getis_ord_legacy(counts: DataFrame, every: str | int, box: Box = NYC_BOX,
     ``-9*mean/denominator``, below 0)."""
     dt = diagonal_totals(counts, every, box)
     return dt.select("tick", "cell_lat", "cell_lon",
-                     _legacy_score(F.col("D"), F.col("S"), n, divisor).alias("gscore"),
+                     legacy_score(F.col("D"), F.col("S"), n, divisor).alias("gscore"),
                      "tick_bucket")
 
 
@@ -300,7 +310,7 @@ def getis_ord_legacy_dense(counts: DataFrame, every: str | int, box: Box = NYC_B
     per_tick = _tick_vectors(diagonal_totals(counts, every, box), "D", box, ["S"])
     cells = _explode_box(per_tick, box, ["S"], "D")
     return cells.select("tick", "cell_lat", "cell_lon",
-                        _legacy_score(F.col("D"), F.col("S"), n, divisor).alias("gscore"))
+                        legacy_score(F.col("D"), F.col("S"), n, divisor).alias("gscore"))
 
 
 def getis_ord_legacy_cells(counts: DataFrame, cells: DataFrame, every: str | int,
@@ -324,7 +334,7 @@ def score_comparison(counts: DataFrame, every: str | int, box: Box = NYC_BOX,
     D = F.col("x.D")
     standard = _gi_star(L, block_weight("cell_lat", "cell_lon", box), F.col("s1"), F.col("s2"),
                         box.n_cells)
-    legacy = _legacy_score(D, F.col("S"), n, divisor)
+    legacy = legacy_score(D, F.col("S"), n, divisor)
     out = cells.select("tick", "cell_lat", "cell_lon", standard.alias("standard"),
                        legacy.alias("legacy"))
     pos_s = F.col("standard").isNotNull() & (F.col("standard") > 0)

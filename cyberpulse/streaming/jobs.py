@@ -33,6 +33,20 @@ from cyberpulse.sinks.writers import stream_to, write_count_changelog, write_win
 from cyberpulse.sources import feed as S
 
 
+def closed_intervals(df: DataFrame, ts: str, every: str, lateness: str, keys: list,
+                     *aggs) -> DataFrame:
+    """Aggregate per epoch-aligned interval of ``ts`` and key, emitted once in
+    ``append`` mode when the watermark on ``ts`` passes the interval's end.
+
+    The watermark sits on the event time itself, so the newest interval stays
+    open until a later row arrives; ``tick`` is the interval end.
+    """
+    w = F.window(ts, every)
+    out = df.withWatermark(ts, lateness).groupBy(w.alias("_w"), *keys).agg(*aggs)
+    rest = [c for c in out.columns if c != "_w"]
+    return out.select(F.col("_w.end").alias("tick"), *rest)
+
+
 def read_stream(spark: SparkSession, path: str, schema=None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder as a stream; each new file becomes input."""
@@ -139,9 +153,8 @@ def start_interval_counts(records: DataFrame, out: str, checkpoint: str,
     """Count per type in each interval, emitted once when the interval closes,
     as ``type##count`` lines keyed by type."""
     src = drop_protocol_noise(records) if noise_free else records
-    counts = (src.select(interval_end(ts, every).alias("tick"), "attack_type")
-              .withWatermark("tick", lateness)
-              .groupBy("tick", "attack_type").agg(F.count(F.lit(1)).alias("count")))
+    counts = closed_intervals(src.select(ts, "attack_type"), ts, every, lateness,
+                              ["attack_type"], F.count(F.lit(1)).alias("count"))
 
     def publish(batch: DataFrame) -> DataFrame:
         return batch.select("tick", F.col("attack_type").alias("key"), "count",
@@ -163,9 +176,9 @@ def start_hotspots(records: DataFrame, fed_cells: DataFrame | None, out: str, ch
     """
     cells = (G.with_cells(drop_protocol_noise(records).select(ts, "latitude", "longitude"))
              .filter(in_box("cell_lat", "cell_lon", box))
-             .select(interval_end(ts, every).alias("tick"), "cell_lat", "cell_lon")
-             .withWatermark("tick", lateness)
-             .groupBy("tick", "cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("count")))
+             .select(ts, "cell_lat", "cell_lon"))
+    cells = closed_intervals(cells, ts, every, lateness, ["cell_lat", "cell_lon"],
+                             F.count(F.lit(1)).alias("count"))
 
     def publish(batch: DataFrame) -> DataFrame:
         scores = positive_hotspots(G.getis_ord(batch, box))

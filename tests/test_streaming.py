@@ -168,3 +168,69 @@ def test_hotspot_stream_equals_batch_on_closed_ticks(spark, sf01):
     want = want.filter(F.col("tick") < F.lit(last))
     got = got.filter(F.col("tick") < F.lit(last))
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_carried_snapshots_stream_equals_batch(spark, sf001):
+    from cyberpulse.plans import activity
+    from cyberpulse.streaming import carried
+    files = split_table(table_path(sf001, "attack_events"), "ingested_at", 4)
+    schema = spark.read.parquet(table_path(sf001, "attack_events")).schema
+    out, state, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def start():
+        events = jobs.read_stream(spark, folder_of(files), schema)
+        return carried.start_activity_snapshots(events, out, state, ckpt)
+    _run_in_two_halves(spark, files, start)
+    got = spark.read.parquet(out).drop("batch_id")
+    want = activity.activity_snapshot_job(spark, sf001)
+    last = want.agg(F.max("tick")).collect()[0][0]
+    want = want.filter(F.col("tick") < F.lit(last))
+    got = got.filter(F.col("tick") < F.lit(last))
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_carried_running_sums_stream_equals_batch(spark, odd):
+    from cyberpulse.streaming import carried
+    files = split_table(table_path(odd, "count_updates"), "emitted_at", 4)
+    schema = spark.read.parquet(table_path(odd, "count_updates")).schema
+    out, state, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    raw = tempfile.mkdtemp()
+
+    def start():
+        updates = jobs.read_stream(spark, folder_of(files), schema).filter(
+            F.col("count_key").isNotNull() & F.col("reported_count").isNotNull())
+        queries = carried.start_running_sums(updates, "count_key", "emitted_at",
+                                             "reported_count", out, state, ckpt, raw_out=raw)
+        for q in queries[1:]:
+            q.awaitTermination()
+        return queries[0]
+    _run_in_two_halves(spark, files, start)
+    got = spark.read.parquet(out).select("tick", F.col("key").alias("count_key"), "total")
+    want = counting.count_update_sums(spark, odd)
+    last = want.agg(F.max("tick")).collect()[0][0]
+    want = want.filter(F.col("tick") < F.lit(last))
+    got = got.filter(F.col("tick") < F.lit(last))
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+    copied = spark.read.parquet(raw).drop("batch_id")
+    assert copied.count() == spark.read.parquet(table_path(odd, "count_updates")).filter(
+        F.col("count_key").isNotNull() & F.col("reported_count").isNotNull()).count()
+
+
+def test_carried_legacy_hotspots_stream_equals_batch(spark, sf001):
+    from cyberpulse.streaming import carried
+    files = split_table(table_path(sf001, "attack_events"), "event_ts", 4)
+    schema = spark.read.parquet(table_path(sf001, "attack_events")).schema
+    out, state, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    fed = hotspots._fed_cells(spark, sf001)
+
+    def start():
+        events = jobs.read_stream(spark, folder_of(files), schema)
+        return carried.start_legacy_hotspots(events, fed, out, state, ckpt)
+    _run_in_two_halves(spark, files, start)
+    got = spark.read.parquet(out).select("tick", "position", "cell_lat", "cell_lon", "gscore",
+                                         F.col("value").alias("line"))
+    want = hotspots.hotspot_legacy_job(spark, sf001)
+    last = want.agg(F.max("tick")).collect()[0][0]
+    want = want.filter(F.col("tick") < F.lit(last))
+    got = got.filter(F.col("tick") < F.lit(last))
+    assert _rows(got, want.columns) == _rows(want, want.columns)
