@@ -187,6 +187,38 @@ def changelog_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("u.batch_id").alias("batch_id")))
 
 
+def origin_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time count of noise-free attacks per origin country (exact text),
+    the origin side of the per-target counts; null origins are left out."""
+    events = noise_free_events(spark, data_dir).filter(F.col("country_origin").isNotNull())
+    return events.groupBy("country_origin").agg(F.count(F.lit(1)).alias("count"))
+
+
+def attacker_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Noise-free attacks per attacker address with its first and last
+    arrival, to find the addresses that carry a large share of the traffic."""
+    events = noise_free_events(spark, data_dir).filter(F.col("attacker_ip").isNotNull())
+    return events.groupBy("attacker_ip").agg(F.count(F.lit(1)).alias("count"),
+                                             F.min("ingested_at").alias("first_seen"),
+                                             F.max("ingested_at").alias("last_seen"))
+
+
+def ddos_volume_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 100-second tumbling window of record time, the DDOS attacks, their
+    summed duration and their summed bandwidth (the JSON text read as a
+    number; text that is not a number counts in ``bps_unknown``)."""
+    ddos = attack_events(spark, data_dir).filter(F.col("attack_type") == "DDOS")
+    bps = F.col("ddos_attack_bps").try_cast("double")
+    w = F.window("event_ts", "100 seconds")
+    return (ddos.groupBy(w.alias("w"))
+            .agg(F.count(F.lit(1)).alias("attacks"),
+                 F.sum("ddos_attack_length").cast("long").alias("total_length"),
+                 F.sum(bps).alias("total_bps"),
+                 F.count(F.when(bps.isNull(), F.lit(1))).alias("bps_unknown"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "attacks", "total_length", "total_bps", "bps_unknown"))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 ATTACK_TYPE_COUNTS_SQL = f"""
@@ -333,3 +365,23 @@ WITH l AS (SELECT count_key, reported_count AS count, batch_id,
            FROM count_updates WHERE count_key IS NOT NULL)
 SELECT count_key, count, batch_id FROM l WHERE r = 1 AND count IS NOT NULL
 """
+
+ORIGIN_COUNTRY_COUNTS_SQL = f"""
+SELECT country_origin, count(*) AS count FROM attack_events
+WHERE {NOISE_FREE} AND country_origin IS NOT NULL GROUP BY country_origin
+"""
+
+ATTACKER_IP_COUNTS_SQL = f"""
+SELECT attacker_ip, count(*) AS count, min(ingested_at) AS first_seen, max(ingested_at) AS last_seen
+FROM attack_events WHERE {NOISE_FREE} AND attacker_ip IS NOT NULL GROUP BY attacker_ip
+"""
+
+DDOS_VOLUME_WINDOWS_SQL = f"""
+WITH r AS (SELECT epoch_us(event_ts) - (epoch_us(event_ts) % 100000000) AS s, ddos_attack_length,
+                  TRY_CAST(ddos_attack_bps AS DOUBLE) AS bps
+           FROM attack_events WHERE attack_type = 'DDOS')
+SELECT {as_ts('s')} AS window_start, {as_ts('s + 100000000')} AS window_end, count(*) AS attacks,
+       CAST(sum(ddos_attack_length) AS BIGINT) AS total_length, sum(bps) AS total_bps,
+       count(*) FILTER (WHERE bps IS NULL) AS bps_unknown
+FROM r GROUP BY s
+"""

@@ -4,11 +4,10 @@ Gi* score, in its standard form and as the legacy scorer computed it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cyberpulse.operators import spatial as G
 from cyberpulse.operators.filters import drop_protocol_noise, positive_hotspots as keep_positive
-from cyberpulse.plans.ingest import staged_feed_records
+from cyberpulse.plans.ingest import DECODED_FEED_CTE, staged_feed_records
 from cyberpulse.plans.sql import IN_BOX, NOISE_FREE, as_ts, cell, tick_us
 from cyberpulse.schemas import NYC_BOX
 from cyberpulse.sources.tables import attack_events, grid_lines
@@ -301,3 +300,18 @@ SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, gstd.gscore AS standard, gleg.g
 FROM gstd JOIN gleg USING (t, cell_lat, cell_lon)
 WHERE gstd.gscore > 0 OR gleg.gscore > 0
 """
+
+
+def _feed_hotspots_sql() -> str:
+    rows = f"""
+  SELECT received_at, cell_lat, cell_lon
+  FROM (SELECT *, {cell('latitude')} AS cell_lat, {cell('longitude')} AS cell_lon
+        FROM decoded WHERE {NOISE_FREE}) WHERE {IN_BOX}"""
+    return f"""
+WITH {DECODED_FEED_CTE}, {_base(10_000_000, rows=rows, ts='received_at')},
+pos AS (SELECT * FROM gstd WHERE gscore IS NOT NULL AND NOT isnan(gscore) AND gscore > 0)
+{_ordered('pos')}
+"""
+
+
+FEED_HOTSPOTS_SQL = _feed_hotspots_sql()

@@ -39,3 +39,17 @@ CASES = [
 def test_counting_job_matches_sql(spark, request, folder, job, sql):
     data = request.getfixturevalue(folder)
     assert_same(job(spark, data), data, sql)
+
+
+MORE = [
+    (C.origin_country_counts, C.ORIGIN_COUNTRY_COUNTS_SQL),
+    (C.attacker_ip_counts, C.ATTACKER_IP_COUNTS_SQL),
+    (C.ddos_volume_windows, C.DDOS_VOLUME_WINDOWS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_added_counting_job_matches_sql(spark, request, folder, job, sql):
+    data = request.getfixturevalue(folder)
+    assert_same(job(spark, data), data, sql)

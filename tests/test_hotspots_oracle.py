@@ -33,3 +33,9 @@ CASES = [
 def test_hotspot_job_matches_sql(spark, request, job, sql, folder):
     data = request.getfixturevalue(folder)
     assert_same(job(spark, data), data, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_feed_hotspots_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    assert_same(H.feed_hotspots(spark, data), data, H.FEED_HOTSPOTS_SQL)
