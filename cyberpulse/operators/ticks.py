@@ -132,11 +132,22 @@ def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, ou
             .drop("_bucket", "_local", "_off"))
 
 
-def next_tick(df: DataFrame, keys: Sequence[str], tick: str = "tick",
-              out: str = "next_tick") -> DataFrame:
-    """Add the key's next tick with a row (null for its last)."""
-    w = Window.partitionBy(*keys).orderBy(tick)
-    return df.withColumn(out, F.lead(tick).over(w))
+def next_tick(df: DataFrame, keys: Sequence[str], every: str | int, tick: str = "tick",
+              out: str = "next_tick", per_bucket: int = TICKS_PER_BUCKET) -> DataFrame:
+    """Add the key's next tick with a row (null for its last).
+
+    Two levels, so that no task holds a key's whole series: the next tick
+    within the key's time bucket, else the first tick of its next non-empty
+    bucket.
+    """
+    b = df.withColumn("_b", bucket_of(tick, every, per_bucket))
+    local = b.withColumn(out, F.lead(tick).over(Window.partitionBy(*keys, "_b").orderBy(tick)))
+    firsts = b.groupBy(*keys, "_b").agg(F.min(tick).alias("_first"))
+    later = firsts.select(*keys, "_b", F.lead("_first").over(
+        Window.partitionBy(*keys).orderBy("_b")).alias("_later"))
+    return (local.join(later, [*keys, "_b"])
+            .withColumn(out, F.coalesce(F.col(out), F.col("_later")))
+            .drop("_b", "_later"))
 
 
 def first_ticks(counts: DataFrame, keys: Sequence[str], tick: str = "tick") -> DataFrame:
@@ -158,7 +169,8 @@ def zero_filled(counts: DataFrame, keys: Sequence[str], every: str | int,
     with its value at its own tick and 0 after it.
     """
     ticks = ticks_of(counts) if ticks is None else ticks
-    sparse = next_tick(counts.select("tick", *keys, value), keys).withColumnRenamed("tick", "_own")
+    sparse = next_tick(counts.select("tick", *keys, value), keys, every) \
+        .withColumnRenamed("tick", "_own")
     sparse = sparse.withColumn("_start", F.col("_own"))
     carried = carry_range(sparse, ticks, every, "_start", "next_tick")
     filled = carried.withColumn(
@@ -179,6 +191,6 @@ def snapshot_totals(counts: DataFrame, keys: Sequence[str], every: str | int,
     ticks = ticks_of(counts) if ticks is None else ticks
     sparse = counts.select("tick", *keys, F.col(value).alias("_v"))
     totals = running_total(sparse, keys, "tick", "_v", out, every).drop("_v")
-    totals = next_tick(totals, keys).withColumnRenamed("tick", "_start")
+    totals = next_tick(totals, keys, every).withColumnRenamed("tick", "_start")
     return _ordered(carry_range(totals, ticks, every, "_start", "next_tick",
                                 keep_bucket=keep_bucket), keys)

@@ -125,7 +125,7 @@ def start_running_sums(counts: DataFrame, key: str, ts: str, value: str, out: st
         sums_in = (batch.select("tick", "key", "v").unionByName(seeds)
                    .groupBy("tick", "key").agg(F.sum("v").alias("v")))
         rows = running_total(sums_in, ["key"], "tick", "v", "total", every).drop("v")
-        rows = next_tick(rows, ["key"]).withColumnRenamed("tick", "_start")
+        rows = next_tick(rows, ["key"], every).withColumnRenamed("tick", "_start")
         carried = carry_range(rows, ticks, every, "_start", "next_tick")
         carried.select("tick", "key", "total").write.mode("overwrite") \
             .parquet(f"{out}/batch_id={batch_id}")
