@@ -182,25 +182,40 @@ def _scatter_block(counts: DataFrame, box: Box, keep_moments: bool = False) -> D
     return spread.groupBy("tick", "cell_lat", "cell_lon").agg(*aggs)
 
 
-def _gi_star(L: Column, w: Column, s1: Column, s2: Column, n: int) -> Column:
+def _gi_parts(L: Column, w: Column, s1: Column, s2: Column, n: int) -> tuple[Column, Column]:
+    """Numerator and denominator of Gi*."""
     nd = F.lit(float(n))
     mean = s1 / nd
     s = F.sqrt(s2 / nd - mean * mean)
     wd = w.cast("double")
     denom = s * F.sqrt((nd * wd - wd * wd) / F.lit(float(n - 1)))
-    return F.try_divide(L.cast("double") - mean * wd, denom)
+    return L.cast("double") - mean * wd, denom
+
+
+def _gi_star(L: Column, w: Column, s1: Column, s2: Column, n: int) -> Column:
+    num, denom = _gi_parts(L, w, s1, s2, n)
+    return F.try_divide(num, denom)
+
+
+def _strictly_positive(num: Column, denom: Column) -> Column:
+    """num / denom is defined and above 0, tested without dividing: a cheap
+    filter that keeps the generated code of the stage small."""
+    return (num > 0) & (denom > 0) & ~F.isnan(num) & ~F.isnan(denom)
 
 
-def getis_ord(counts: DataFrame, box: Box = NYC_BOX) -> DataFrame:
+def getis_ord(counts: DataFrame, box: Box = NYC_BOX, positive_only: bool = False) -> DataFrame:
     """Gi* of every box cell whose 3x3 block held a row in the tick's interval.
 
     Cells with an empty block score ``-mean*W/denominator`` < 0 and are
-    omitted; :func:`getis_ord_dense` gives every cell.
+    omitted; :func:`getis_ord_dense` gives every cell.  ``positive_only``
+    keeps the defined scores above 0.
     """
     sums = _scatter_block(counts, box, keep_moments=True)
-    g = _gi_star(F.col("L"), block_weight("cell_lat", "cell_lon", box), F.col("s1"),
-                 F.col("s2"), box.n_cells)
-    return sums.select("tick", "cell_lat", "cell_lon", g.alias("gscore"))
+    num, denom = _gi_parts(F.col("L"), block_weight("cell_lat", "cell_lon", box), F.col("s1"),
+                           F.col("s2"), box.n_cells)
+    if positive_only:
+        sums = sums.filter(_strictly_positive(num, denom))
+    return sums.select("tick", "cell_lat", "cell_lon", F.try_divide(num, denom).alias("gscore"))
 
 
 def _tick_vectors(sums: DataFrame, value: str, box: Box, extra: list[str]) -> DataFrame:
@@ -284,21 +299,29 @@ def diagonal_totals(counts: DataFrame, every: str | int, box: Box = NYC_BOX) ->
     return carried_diagonal_totals(diagonal_increments(counts, box), ticks, every)
 
 
-def legacy_score(D: Column, S: Column, n: int, divisor: int) -> Column:
+def _legacy_parts(D: Column, S: Column, n: int, divisor: int) -> tuple[Column, Column]:
     nd = F.lit(float(n))
     s_total = S.cast("double")
     mean = s_total / nd
     s = F.sqrt(s_total * s_total / nd - mean * mean)
-    g = F.try_divide(F.lit(3.0) * D.cast("double") - F.lit(9.0) * mean,
-                     s * F.sqrt(F.lit(9.0 * n - 81.0) / F.lit(float(divisor))))
-    return F.when(S == 0, F.lit(0.0)).otherwise(g)
+    return (F.lit(3.0) * D.cast("double") - F.lit(9.0) * mean,
+            s * F.sqrt(F.lit(9.0 * n - 81.0) / F.lit(float(divisor))))
+
+
+def legacy_score(D: Column, S: Column, n: int, divisor: int) -> Column:
+    """The as-coded score; 0 when the interval had no in-box row."""
+    num, denom = _legacy_parts(D, S, n, divisor)
+    return F.when(S == 0, F.lit(0.0)).otherwise(F.try_divide(num, denom))
 
 
 def getis_ord_legacy(counts: DataFrame, every: str | int, box: Box = NYC_BOX,
-                     n: int = 2200, divisor: int = 2200) -> DataFrame:
+                     n: int = 2200, divisor: int = 2200, positive_only: bool = False) -> DataFrame:
     """The as-coded score for box cells with D > 0 (every other cell scores
     ``-9*mean/denominator``, below 0)."""
     dt = diagonal_totals(counts, every, box)
+    if positive_only:
+        num, denom = _legacy_parts(F.col("D"), F.col("S"), n, divisor)
+        dt = dt.filter((F.col("S") != 0) & _strictly_positive(num, denom))
     return dt.select("tick", "cell_lat", "cell_lon",
                      legacy_score(F.col("D"), F.col("S"), n, divisor).alias("gscore"),
                      "tick_bucket")

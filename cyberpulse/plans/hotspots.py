@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyberpulse.operators import spatial as G
-from cyberpulse.operators.filters import drop_protocol_noise, positive_hotspots as keep_positive
+from cyberpulse.operators.filters import drop_protocol_noise
 from cyberpulse.plans.ingest import DECODED_FEED_CTE, staged_feed_records
 from cyberpulse.plans.sql import IN_BOX, NOISE_FREE, as_ts, cell, tick_us
 from cyberpulse.schemas import NYC_BOX
@@ -66,7 +66,7 @@ def getis_ord_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box cells with a defined Gi* above 0, per 10-second tick."""
-    return keep_positive(G.getis_ord(_counts(spark, data_dir), NYC_BOX))
+    return G.getis_ord(_counts(spark, data_dir), NYC_BOX, positive_only=True)
 
 
 def ordered_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def ordered_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cells were hot spots on each day: positive Gi* with one-day ticks, ordered."""
-    scores = keep_positive(G.getis_ord(_counts(spark, data_dir, "1 day"), NYC_BOX))
+    scores = G.getis_ord(_counts(spark, data_dir, "1 day"), NYC_BOX, positive_only=True)
     return G.ordered_hotspots(scores)
 
 
@@ -108,8 +108,9 @@ def hotspot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_legacy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot-spot job with the legacy score (diagonal neighbours, all-time
     cell counts, per-interval total, n = 2200)."""
-    scores = G.getis_ord_legacy(_counts(spark, data_dir), TICK, NYC_BOX, 2200, 2200)
-    fed = G.fed_cells_only(keep_positive(scores), _fed_cells(spark, data_dir))
+    scores = G.getis_ord_legacy(_counts(spark, data_dir), TICK, NYC_BOX, 2200, 2200,
+                                positive_only=True)
+    fed = G.fed_cells_only(scores, _fed_cells(spark, data_dir))
     return _published(G.ordered_hotspots(fed))
 
 
@@ -126,7 +127,7 @@ def feed_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     staged once, then positive Gi* per 10-second tick of transport time."""
     staged = staged_feed_records(spark, data_dir, noise_free=True)
     counts = G.cell_counts(staged, "ts", TICK, NYC_BOX)
-    return G.ordered_hotspots(keep_positive(G.getis_ord(counts, NYC_BOX)))
+    return G.ordered_hotspots(G.getis_ord(counts, NYC_BOX, positive_only=True))
 
 
 # ------------------------------------------------------------------ reference SQL

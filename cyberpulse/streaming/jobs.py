@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cyberpulse.functions.columns import line_field
 from cyberpulse.operators import spatial as G
 from cyberpulse.operators.counts import words
-from cyberpulse.operators.filters import drop_protocol_noise, in_box, positive_hotspots
+from cyberpulse.operators.filters import drop_protocol_noise, in_box
 from cyberpulse.operators.projections import count_summaries, summary_json
 from cyberpulse.plans.ingest import FEED_POSITION, region_rows
 from cyberpulse.schemas import FIELD_NAMES, NYC_BOX, Box
@@ -181,7 +181,7 @@ def start_hotspots(records: DataFrame, fed_cells: DataFrame | None, out: str, ch
                              F.count(F.lit(1)).alias("count"))
 
     def publish(batch: DataFrame) -> DataFrame:
-        scores = positive_hotspots(G.getis_ord(batch, box))
+        scores = G.getis_ord(batch, box, positive_only=True)
         if fed_cells is not None:
             scores = G.fed_cells_only(scores, fed_cells)
         ordered = G.ordered_hotspots(scores)
