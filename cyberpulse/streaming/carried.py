@@ -179,3 +179,50 @@ def start_legacy_hotspots(records: DataFrame, fed_cells: DataFrame, out: str, st
         last.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
     return _start(cells, checkpoint, finish, trigger)
+
+
+def start_cumulative_type_counts(records: DataFrame, out: str, state: str, checkpoint: str,
+                                 every: str = "3 seconds", ts: str = "ingested_at",
+                                 lateness: str = "0 seconds",
+                                 trigger: dict | None = None) -> StreamingQuery:
+    """All-time count of every known noise-free type at each tick."""
+    rows = drop_protocol_noise(records).select(ts, "attack_type", F.lit(1).alias("one"))
+    return start_running_sums(rows, "attack_type", ts, "one", out, state, checkpoint,
+                              every=every, lateness=lateness, trigger=trigger)[0]
+
+
+SEEN_SCHEMA = "attack_type string, first_tick timestamp"
+
+
+def start_zero_filled_counts(records: DataFrame, out: str, state: str, checkpoint: str,
+                             every: str = "10 seconds", ts: str = "ingested_at",
+                             lateness: str = "0 seconds",
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Per closed tick, the count of every type seen so far, 0 when silent,
+    published as ``type##count`` lines; the set of seen types is carried
+    across ticks and restarts."""
+    counts = closed_intervals(drop_protocol_noise(records).select(ts, "attack_type"), ts, every,
+                              lateness, ["attack_type"], F.count(F.lit(1)).alias("count"))
+
+    def finish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = _previous(spark, state, batch_id, SEEN_SCHEMA)
+        if batch.isEmpty():
+            _carry_over(prev, state, batch_id)
+            return
+        seen = (prev.unionByName(batch.groupBy("attack_type")
+                                 .agg(F.min("tick").alias("first_tick")))
+                .groupBy("attack_type").agg(F.min("first_tick").alias("first_tick")))
+        seen.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        seen = spark.read.parquet(f"{state}/batch_id={batch_id}")
+        ticks = batch.select("tick").distinct()
+        filled = (carry_forward(seen, ticks, every)
+                  .join(batch, ["tick", "attack_type"], "left")
+                  .select("tick", "attack_type",
+                          F.coalesce("count", F.lit(0)).cast("long").alias("count")))
+        filled.select("tick", F.col("attack_type").alias("key"), "count",
+                      F.concat_ws("##", "attack_type", F.col("count").cast("string"))
+                      .alias("value")) \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _start(counts, checkpoint, finish, trigger)

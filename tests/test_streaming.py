@@ -234,3 +234,39 @@ def test_carried_legacy_hotspots_stream_equals_batch(spark, sf001):
     want = want.filter(F.col("tick") < F.lit(last))
     got = got.filter(F.col("tick") < F.lit(last))
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_carried_type_counts_stream_equal_batch(spark, odd):
+    from cyberpulse.streaming import carried
+    files = split_table(table_path(odd, "attack_events"), "ingested_at", 4)
+    schema = spark.read.parquet(table_path(odd, "attack_events")).schema
+    outs = {k: (tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp())
+            for k in ("zero", "cumulative")}
+
+    def start_zero():
+        events = jobs.read_stream(spark, folder_of(files), schema)
+        return carried.start_zero_filled_counts(events, *outs["zero"])
+
+    def start_cumulative():
+        events = jobs.read_stream(spark, folder_of(files), schema)
+        return carried.start_cumulative_type_counts(events, *outs["cumulative"])
+
+    half = len(files) // 2
+    land(files[:half])
+    start_zero().awaitTermination()
+    start_cumulative().awaitTermination()
+    land(files[half:])
+    start_zero().awaitTermination()
+    start_cumulative().awaitTermination()
+
+    for key, job, cols in [
+            ("zero", counting.interval_type_counts_zero_filled,
+             ["tick", F.col("key").alias("attack_type"), "count"]),
+            ("cumulative", counting.cumulative_type_counts,
+             ["tick", F.col("key").alias("attack_type"), F.col("total").alias("count")])]:
+        got = spark.read.parquet(outs[key][0]).select(*cols)
+        want = job(spark, odd)
+        last = want.agg(F.max("tick")).collect()[0][0]
+        want = want.filter(F.col("tick") < F.lit(last))
+        got = got.filter(F.col("tick") < F.lit(last))
+        assert _rows(got, want.columns) == _rows(want, want.columns), key
