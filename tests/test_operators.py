@@ -250,3 +250,12 @@ def test_results_do_not_depend_on_partitioning(spark, ticks_df):
     base = sorted(map(tuple, A.activity_snapshots(clean, "10 seconds").collect()))
     again = sorted(map(tuple, A.activity_snapshots(clean.repartition(5), "10 seconds").collect()))
     assert base == again
+
+
+def test_scale_settings_grow_with_input():
+    from cyberpulse.session import scale_conf
+    small = scale_conf(10 * 1024**3, 8, 4)
+    large = scale_conf(100 * 1024**4, 8, 1000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 64
+    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
