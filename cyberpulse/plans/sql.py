@@ -1,4 +1,4 @@
-"""SQL building blocks for the reference queries that check the jobs.
+"""SQL building blocks for the checking queries that state what each job returns.
 
 Each job module keeps, beside its code, a reference SQL text (DuckDB dialect,
 one view per table) that states what the job returns in plain relational
