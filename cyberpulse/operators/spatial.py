@@ -355,14 +355,18 @@ def score_comparison(counts: DataFrame, every: str | int, box: Box = NYC_BOX,
     cells = _explode_box(both, box, ["s1", "s2", "S"], "x")
     L = F.col("x.L")
     D = F.col("x.D")
-    standard = _gi_star(L, block_weight("cell_lat", "cell_lon", box), F.col("s1"), F.col("s2"),
-                        box.n_cells)
-    legacy = legacy_score(D, F.col("S"), n, divisor)
-    out = cells.select("tick", "cell_lat", "cell_lon", standard.alias("standard"),
-                       legacy.alias("legacy"))
-    pos_s = F.col("standard").isNotNull() & (F.col("standard") > 0)
-    pos_l = F.col("legacy").isNotNull() & (F.col("legacy") > 0)
-    return out.filter(pos_s | pos_l).withColumn("both_positive", pos_s & pos_l)
+    w = block_weight("cell_lat", "cell_lon", box)
+    num_s, den_s = _gi_parts(L, w, F.col("s1"), F.col("s2"), box.n_cells)
+    num_l, den_l = _legacy_parts(D, F.col("S"), n, divisor)
+    # Positivity is tested on numerators and denominators, without dividing,
+    # so the filter stays small once Catalyst inlines it.
+    pos_s = _strictly_positive(num_s, den_s)
+    pos_l = (F.col("S") != 0) & _strictly_positive(num_l, den_l)
+    kept = cells.filter(pos_s | pos_l)
+    return kept.select("tick", "cell_lat", "cell_lon",
+                       F.try_divide(num_s, den_s).alias("standard"),
+                       legacy_score(D, F.col("S"), n, divisor).alias("legacy"),
+                       (pos_s & pos_l).alias("both_positive"))
 
 
 # ------------------------------------------------------------ ordering
