@@ -345,19 +345,29 @@ def getis_ord_legacy_cells(counts: DataFrame, cells: DataFrame, every: str | int
 
 def score_comparison(counts: DataFrame, every: str | int, box: Box = NYC_BOX,
                      n: int = 2200, divisor: int = 2200) -> DataFrame:
-    """Standard and as-coded scores side by side wherever either is positive."""
-    std = _tick_vectors(_scatter_block(counts, box, keep_moments=True), "L", box, ["s1", "s2"])
-    leg = _tick_vectors(diagonal_totals(counts, every, box), "D", box, ["S"]) \
-        .withColumnRenamed("v", "vd")
-    both = std.join(leg, "tick").select(
-        "tick", "s1", "s2", "S", F.arrays_zip(F.col("v").alias("L"), F.col("vd").alias("D"))
-        .alias("v"))
-    cells = _explode_box(both, box, ["s1", "s2", "S"], "x")
-    L = F.col("x.L")
-    D = F.col("x.D")
+    """Standard and as-coded scores side by side wherever either is positive.
+
+    Only cells with a non-empty block (L > 0) can score a positive standard
+    Gi*, and only cells with D > 0 a positive as-coded one, so the sparse
+    block sums are outer-joined to the carried diagonal totals; every other
+    cell scores below 0 in both and is never generated.
+    """
+    std = _scatter_block(counts, box, keep_moments=True)
+    moments = tick_moments(counts).select("tick", F.col("total").alias("box_total"),
+                                          F.col("sumsq").alias("box_sumsq"))
+    leg = carried_diagonal_totals(diagonal_increments(counts, box), moments, every) \
+        .drop("tick_bucket")
+    both = std.join(leg, ["tick", "cell_lat", "cell_lon"], "full")
+    L = F.coalesce(F.col("L"), F.lit(0))
+    D = F.coalesce(F.col("D"), F.lit(0))
+    s1 = F.coalesce(F.col("s1"), F.col("box_total"))
+    s2 = F.coalesce(F.col("s2"), F.col("box_sumsq"))
+    S = F.coalesce(F.col("box_total"), F.col("s1"))
+    cells = both.select("tick", "cell_lat", "cell_lon", L.alias("L"), D.alias("D"),
+                        s1.alias("s1"), s2.alias("s2"), S.alias("S"))
     w = block_weight("cell_lat", "cell_lon", box)
-    num_s, den_s = _gi_parts(L, w, F.col("s1"), F.col("s2"), box.n_cells)
-    num_l, den_l = _legacy_parts(D, F.col("S"), n, divisor)
+    num_s, den_s = _gi_parts(F.col("L"), w, F.col("s1"), F.col("s2"), box.n_cells)
+    num_l, den_l = _legacy_parts(F.col("D"), F.col("S"), n, divisor)
     # Positivity is tested on numerators and denominators, without dividing,
     # so the filter stays small once Catalyst inlines it.
     pos_s = _strictly_positive(num_s, den_s)
@@ -365,7 +375,7 @@ def score_comparison(counts: DataFrame, every: str | int, box: Box = NYC_BOX,
     kept = cells.filter(pos_s | pos_l)
     return kept.select("tick", "cell_lat", "cell_lon",
                        F.try_divide(num_s, den_s).alias("standard"),
-                       legacy_score(D, F.col("S"), n, divisor).alias("legacy"),
+                       legacy_score(F.col("D"), F.col("S"), n, divisor).alias("legacy"),
                        (pos_s & pos_l).alias("both_positive"))
 
 
