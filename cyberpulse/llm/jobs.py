@@ -15,7 +15,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyberpulse.llm import decontamination, language, packing, secrets, simhash
+from cyberpulse.llm import (decontamination, language, neighbours, packing, pseudonyms, repeats, secrets,
+                            simhash, token_trees, webpages)
 from cyberpulse.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -77,3 +78,41 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     fewest edits of an occurrence."""
     return decontamination.find_overlaps(read_table(spark, data_dir, "documents"),
                                          read_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without what its site repeats around it."""
+    return webpages.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def token_counts_after_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token count before and after personal values were
+    replaced, counted again only around the replacements."""
+    ranks = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
+    edited = pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
+    return token_trees.update_trees(token_trees.build_trees(edited, ranks, "original"), ranks).drop("tree")
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key set as ``cyberpulse.pseudonym.key``.  Without one, a fixed key is
+    used, which keeps values linked but lets anyone who has it undo them."""
+    return spark.conf.get("cyberpulse.pseudonym.key", "unprotected")
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with its personal values replaced by pseudonyms."""
+    return pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), pseudonym_key(spark)).select(
+        "doc_id", "text", F.size("edits").cast("long").alias("n_replaced"),
+        F.array_sort(F.array_distinct("edits.kind")).alias("kinds"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing strings of 100 bytes that occur earlier leaves of every document."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

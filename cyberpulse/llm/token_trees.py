@@ -133,13 +133,14 @@ def build_trees(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     named ``tree`` is replaced.
     """
     docs = docs.drop("tree")
-    at = docs.columns.index(text)
+    names = [*docs.columns, "tree"]
+    at = names.index(text)
 
     def convert(batches):
         counter = piece_counter(ranks)
         for batch in batches:
             trees = [None if t is None else TokenTree.build(t, counter).sums.ravel() for t in batch.column(at).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(trees, pa.list_(pa.int64()))], names=[*docs.columns, "tree"])
+            yield pa.record_batch([*batch.columns, pa.array(trees, pa.list_(pa.int64()))], names=names)
 
     return docs.mapInArrow(convert, docs.limit(0).selectExpr("*", "cast(null as array<bigint>) tree").schema)
 
