@@ -66,7 +66,9 @@ def location_key(lat: Column | str, lon: Column | str) -> Column:
 
 
 # A JSON array whose elements are all strings (possibly empty).
-_STRING_ARRAY = r'^\s*\[\s*("([^"\\]|\\.)*"\s*(,\s*"([^"\\]|\\.)*"\s*)*)?\]\s*$'
+# Possessive repeats keep long values off the matcher's stack.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING_ARRAY = rf"^\s*\[\s*(?:{_STRING}\s*+(?:,\s*+{_STRING}\s*+)*+)?\]\s*$"
 
 
 def clean_country(c: Column | str) -> Column:
@@ -148,6 +150,13 @@ def tick_millis(tick: Column | str) -> Column:
 
 
 def tick_text(tick: Column | str) -> Column:
-    """A tick as ``yyyy-MM-dd HH:mm:ss`` in the session zone (UTC by default)."""
-    tick = F.col(tick) if isinstance(tick, str) else tick
-    return F.date_format(tick, "yyyy-MM-dd HH:mm:ss")
+    """A tick as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's zone."""
+    seconds = F.unix_seconds(F.col(tick) if isinstance(tick, str) else tick)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86_400).cast("int"))
+    rest = F.pmod(seconds, F.lit(86_400))
+
+    def two(part: Column) -> Column:
+        return F.lpad(part.cast("int").cast("string"), 2, "0")
+
+    return F.concat(day.cast("string"), F.lit(" "), F.concat_ws(
+        ":", two(F.floor(rest / 3_600)), two(F.floor(F.pmod(rest, F.lit(3_600)) / 60)), two(F.pmod(rest, F.lit(60)))))

@@ -39,11 +39,6 @@ def in_box(cell_lat: Column | str = "cell_lat", cell_lon: Column | str = "cell_l
     return a.between(box.lat_min, box.lat_max) & b.between(box.lon_min, box.lon_max)
 
 
-def within_box(cells: DataFrame, box: Box = NYC_BOX) -> DataFrame:
-    """Keep the rows whose ``cell_lat, cell_lon`` lie inside ``box``."""
-    return cells.filter(in_box("cell_lat", "cell_lon", box))
-
-
 def positive_hotspots(scores: DataFrame, min_score: float = 0.0,
                       score: str = "gscore") -> DataFrame:
     """Keep scores strictly above ``min_score``; undefined (null or NaN) ones are dropped."""

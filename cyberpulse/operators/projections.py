@@ -9,12 +9,6 @@ from cyberpulse.functions.columns import location_key
 from cyberpulse.schemas import FIELD_NAMES
 
 
-def key_by_type(attacks: DataFrame, extra: tuple[str, ...] = ("event_id", "event_ts")) -> DataFrame:
-    """Every record keyed by its attack type (null stays null): ``key`` then
-    ``extra`` columns then the 18 message fields."""
-    return attacks.select(F.col("attack_type").alias("key"), *extra, *FIELD_NAMES)
-
-
 def targets_by_type(attacks: DataFrame, key: str = "attack_type",
                     extra: tuple[str, ...] = ("event_id",)) -> DataFrame:
     """Target position, city and country keyed by ``key``."""

@@ -19,6 +19,7 @@ from cyberpulse.functions.columns import cell_label, grid_cell_lat, grid_cell_lo
 from cyberpulse.operators.filters import in_box
 from cyberpulse.operators.ticks import interval_counts, snapshot_totals, ticks_of
 from cyberpulse.schemas import CELL_SCALE, NYC_BOX, Box
+from cyberpulse.session import cut_lineage
 
 # Offsets of the 3x3 block around a cell, the cell itself included.
 BLOCK_OFFSETS = [(i, j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
@@ -295,6 +296,7 @@ def diagonal_totals(counts: DataFrame, every: str | int, box: Box = NYC_BOX) ->
     to the three diagonal cells it feeds, and the sums are carried and
     accumulated across ticks.
     """
+    counts = cut_lineage(counts)
     ticks = tick_moments(counts).select("tick", F.col("total").alias("S"))
     return carried_diagonal_totals(diagonal_increments(counts, box), ticks, every)
 
@@ -409,7 +411,3 @@ def fed_cells_only(scores: DataFrame, cells: DataFrame) -> DataFrame:
     """Scores restricted to the given cells (a box-bounded set, broadcast)."""
     return scores.join(F.broadcast(cells.select("cell_lat", "cell_lon")),
                        ["cell_lat", "cell_lon"], "left_semi").select(*scores.columns)
-
-
-def ticks_with_rows(counts: DataFrame) -> DataFrame:
-    return ticks_of(counts)

@@ -24,11 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyberpulse.functions.columns import duration_micros, interval_end
+from cyberpulse.session import cut_lineage
 
 # Ticks per bucket when carrying keys across ticks.
 TICKS_PER_BUCKET = 256
-# Largest tick table that is broadcast to the tasks instead of shuffled.
-BROADCAST_TICK_ROWS = 2_000_000
 
 
 def with_tick(df: DataFrame, ts: str, every: str | int, name: str = "tick") -> DataFrame:
@@ -57,16 +56,9 @@ def bucket_of(tick: Column | str, every: str | int, per_bucket: int = TICKS_PER_
     return F.floor(F.unix_micros(t) / F.lit(size)).cast("long")
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_TICK_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``; otherwise
-    leave it to a shuffled join (adaptive execution splits skewed buckets)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def carry_range(keyed: DataFrame, ticks: DataFrame, every: str | int, start: str = "start",
                 end: str | None = None, tick: str = "tick",
                 per_bucket: int = TICKS_PER_BUCKET,
-                max_broadcast_rows: int = BROADCAST_TICK_ROWS,
                 keep_bucket: bool = False) -> DataFrame:
     """Every row of ``keyed`` at every tick of ``ticks`` from its ``start`` on,
     and before its ``end`` when ``end`` is given and not null.
@@ -79,7 +71,7 @@ def carry_range(keyed: DataFrame, ticks: DataFrame, every: str | int, start: str
     partitioned by ``(tick_bucket, tick)`` needs no shuffle of the carried
     rows themselves.
     """
-    t = ticks.withColumn("_bucket", bucket_of(tick, every, per_bucket)).cache()
+    t = ticks.withColumn("_bucket", bucket_of(tick, every, per_bucket))
     last_bucket = t.agg(F.max("_bucket")).scalar()
     stop = last_bucket if end is None else F.coalesce(
         bucket_of(F.col(end) - F.expr("INTERVAL 1 MICROSECOND"), every, per_bucket), last_bucket)
@@ -91,7 +83,7 @@ def carry_range(keyed: DataFrame, ticks: DataFrame, every: str | int, start: str
         # into many carried rows, so adaptive coalescing must not merge them.
         parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         spread = spread.repartition(parts, "_bucket")
-    joined = spread.join(sized_broadcast(t, max_broadcast_rows), "_bucket")
+    joined = spread.join(t, "_bucket")
     keep = F.col(tick) >= F.col(start)
     if end is not None:
         keep = keep & (F.col(end).isNull() | (F.col(tick) < F.col(end)))
@@ -102,12 +94,10 @@ def carry_range(keyed: DataFrame, ticks: DataFrame, every: str | int, start: str
 
 def carry_forward(keyed: DataFrame, ticks: DataFrame, every: str | int,
                   first_tick: str = "first_tick", tick: str = "tick",
-                  per_bucket: int = TICKS_PER_BUCKET,
-                  max_broadcast_rows: int = BROADCAST_TICK_ROWS) -> DataFrame:
+                  per_bucket: int = TICKS_PER_BUCKET) -> DataFrame:
     """Every row of ``keyed`` at every tick of ``ticks`` at or after its
     ``first_tick``: ``tick`` plus the columns of ``keyed``."""
-    return carry_range(keyed, ticks, every, first_tick, None, tick, per_bucket,
-                       max_broadcast_rows)
+    return carry_range(keyed, ticks, every, first_tick, None, tick, per_bucket)
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
@@ -166,8 +156,10 @@ def zero_filled(counts: DataFrame, keys: Sequence[str], every: str | int,
     0 where it had no row.  ``ticks`` defaults to the ticks of ``counts``.
 
     Each row of ``counts`` is carried over the ticks up to the key's next row,
-    with its value at its own tick and 0 after it.
+    with its value at its own tick and 0 after it.  The counts are computed
+    once and kept in the checkpoint folder, as several steps need them.
     """
+    counts = cut_lineage(counts)
     ticks = ticks_of(counts) if ticks is None else ticks
     sparse = next_tick(counts.select("tick", *keys, value), keys, every) \
         .withColumnRenamed("tick", "_own")
@@ -186,8 +178,10 @@ def snapshot_totals(counts: DataFrame, keys: Sequence[str], every: str | int,
     and including that tick.  Totals never fall and keys never leave.
 
     The running total is taken over the sparse rows (one per key and tick with
-    data) and then carried over the ticks up to the key's next row.
+    data) and then carried over the ticks up to the key's next row.  Those rows
+    are computed once and kept in the checkpoint folder.
     """
+    counts = cut_lineage(counts)
     ticks = ticks_of(counts) if ticks is None else ticks
     sparse = counts.select("tick", *keys, F.col(value).alias("_v"))
     totals = running_total(sparse, keys, "tick", "_v", out, every).drop("_v")

@@ -35,7 +35,6 @@ NUMERIC_FIELDS = ["ddos_attack_length", "latitude", "latitude2", "longitude", "l
 FREEFORM_FIELDS = ["attack_port", "country_target", "ddos_origin_port", "ddos_origin",
                    "ddos_attack_bps"]
 
-MESSAGE_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in MESSAGE_FIELDS])
 
 # Protocol noise: attack types equal to one of these are dropped ...
 NOISE_EQUALS = ["TELNET", "SMTP"]

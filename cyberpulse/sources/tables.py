@@ -18,21 +18,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table as a stream: every Parquet file that lands in it becomes input.
-
-    The schema is taken from the files already present, as a streaming file
-    source needs a fixed schema.
-    """
-    path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def attack_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "attack_events")
 

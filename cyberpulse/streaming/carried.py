@@ -54,10 +54,29 @@ def _carry_over(prev: DataFrame, state: str, batch_id: int) -> None:
     prev.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
 
-def _start(stream: DataFrame, checkpoint: str, finish: Callable[[DataFrame, int], None],
+def _start(stream: DataFrame, state: str, checkpoint: str, finish: Callable[[DataFrame, int], None],
            trigger: dict | None) -> StreamingQuery:
+    """Run ``finish`` on every micro-batch, computed once.
+
+    Of the carried tables that this run writes, the last two stay: the newest,
+    and the one that a repeated batch starts from.
+    """
+    written: list[int] = []
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            finish(batch, batch_id)
+        finally:
+            batch.unpersist()
+        written.append(batch_id)
+        while len(written) > 2:
+            context = batch.sparkSession.sparkContext
+            old = context._jvm.org.apache.hadoop.fs.Path(f"{state}/batch_id={written.pop(0)}")
+            old.getFileSystem(context._jsc.hadoopConfiguration()).delete(old, True)
+
     return (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(finish).trigger(**(trigger or {"availableNow": True})).start())
+            .foreachBatch(once).trigger(**(trigger or {"availableNow": True})).start())
 
 
 FIRST_SCHEMA = ("latitude double, longitude double, first_seen timestamp, event_id long, "
@@ -66,8 +85,8 @@ FIRST_SCHEMA = ("latitude double, longitude double, first_seen timestamp, event_
 
 
 def start_activity_snapshots(records: DataFrame, out: str, state: str, checkpoint: str,
-                             every: str = "10 seconds", ts: str = "ingested_at",
-                             seq: str = "event_id", lateness: str = "0 seconds",
+                             *, every: str = "10 seconds", ts: str = "ingested_at",
+                             seq: str = "event_id", lateness: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Every tick, re-publish the first record of every location seen so far
     as JSON keyed by the tick's epoch milliseconds."""
@@ -95,15 +114,15 @@ def start_activity_snapshots(records: DataFrame, out: str, state: str, checkpoin
             "attack_type", "attack_subtype", "country", "city")
         snapshot_records(snaps).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return _start(per_tick, checkpoint, finish, trigger)
+    return _start(per_tick, state, checkpoint, finish, trigger)
 
 
 TOTALS_SCHEMA = "key string, total long"
 
 
 def start_running_sums(counts: DataFrame, key: str, ts: str, value: str, out: str, state: str,
-                       checkpoint: str, raw_out: str | None = None, raw_checkpoint: str | None = None,
-                       every: str = "3600 milliseconds", lateness: str = "0 seconds",
+                       checkpoint: str, *, raw_out: str | None = None, raw_checkpoint: str | None = None,
+                       every: str = "3600 milliseconds", lateness: str,
                        trigger: dict | None = None) -> list[StreamingQuery]:
     """Sum incoming values per key and publish every key's total at each
     tick; with ``raw_out`` the unchanged input is also copied to a second sink."""
@@ -132,7 +151,7 @@ def start_running_sums(counts: DataFrame, key: str, ts: str, value: str, out: st
         latest = rows.filter(F.col("next_tick").isNull()).select("key", "total")
         latest.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
-    queries = [_start(sums, checkpoint, finish, trigger)]
+    queries = [_start(sums, state, checkpoint, finish, trigger)]
     if raw_out:
         queries.append(tee_raw(counts, raw_out, raw_checkpoint or f"{checkpoint}-raw", trigger))
     return queries
@@ -142,9 +161,9 @@ CELLS_SCHEMA = "cell_lat int, cell_lon int, D long"
 
 
 def start_legacy_hotspots(records: DataFrame, fed_cells: DataFrame, out: str, state: str,
-                          checkpoint: str, ts: str = "event_ts", every: str = "10 seconds",
+                          checkpoint: str, *, ts: str = "event_ts", every: str = "10 seconds",
                           box: Box = NYC_BOX, n: int = 2200, divisor: int = 2200,
-                          lateness: str = "0 seconds",
+                          lateness: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """The as-coded hot-spot score per closed tick, with all-time diagonal
     sums kept in a carried table (at most one row per box cell) across ticks
@@ -178,12 +197,12 @@ def start_legacy_hotspots(records: DataFrame, fed_cells: DataFrame, out: str, st
         last = totals.groupBy("cell_lat", "cell_lon").agg(F.max("D").alias("D"))
         last.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
-    return _start(cells, checkpoint, finish, trigger)
+    return _start(cells, state, checkpoint, finish, trigger)
 
 
 def start_cumulative_type_counts(records: DataFrame, out: str, state: str, checkpoint: str,
-                                 every: str = "3 seconds", ts: str = "ingested_at",
-                                 lateness: str = "0 seconds",
+                                 *, every: str = "3 seconds", ts: str = "ingested_at",
+                                 lateness: str,
                                  trigger: dict | None = None) -> StreamingQuery:
     """All-time count of every known noise-free type at each tick."""
     rows = drop_protocol_noise(records).select(ts, "attack_type", F.lit(1).alias("one"))
@@ -195,8 +214,8 @@ SEEN_SCHEMA = "attack_type string, first_tick timestamp"
 
 
 def start_zero_filled_counts(records: DataFrame, out: str, state: str, checkpoint: str,
-                             every: str = "10 seconds", ts: str = "ingested_at",
-                             lateness: str = "0 seconds",
+                             *, every: str = "10 seconds", ts: str = "ingested_at",
+                             lateness: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Per closed tick, the count of every type seen so far, 0 when silent,
     published as ``type##count`` lines; the set of seen types is carried
@@ -225,4 +244,4 @@ def start_zero_filled_counts(records: DataFrame, out: str, state: str, checkpoin
                       .alias("value")) \
             .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return _start(counts, checkpoint, finish, trigger)
+    return _start(counts, state, checkpoint, finish, trigger)

@@ -147,8 +147,8 @@ def start_grid_map(lines: DataFrame, out: str, checkpoint: str, box: Box = NYC_B
 
 
 def start_interval_counts(records: DataFrame, out: str, checkpoint: str,
-                          ts: str = "ingested_at", every: str = "10 seconds",
-                          lateness: str = "0 seconds", noise_free: bool = True,
+                          *, ts: str = "ingested_at", every: str = "10 seconds",
+                          lateness: str, noise_free: bool = True,
                           trigger: dict | None = None) -> StreamingQuery:
     """Count per type in each interval, emitted once when the interval closes,
     as ``type##count`` lines keyed by type."""
@@ -164,7 +164,7 @@ def start_interval_counts(records: DataFrame, out: str, checkpoint: str,
 
 
 def start_hotspots(records: DataFrame, fed_cells: DataFrame | None, out: str, checkpoint: str,
-                   ts: str = "event_ts", every: str = "10 seconds", lateness: str = "0 seconds",
+                   *, ts: str = "event_ts", every: str = "10 seconds", lateness: str,
                    box: Box = NYC_BOX, trigger: dict | None = None) -> StreamingQuery:
     """Positive Gi* hot spots per tick, published once the tick's interval
     closes as ``tickMillis##lat##lon##score`` lines keyed by cell.

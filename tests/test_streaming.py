@@ -140,7 +140,7 @@ def test_closed_ticks_stream_equals_batch(spark, odd):
 
     def start():
         events = jobs.read_stream(spark, folder_of(files), schema)
-        return jobs.start_interval_counts(events, out, ckpt)
+        return jobs.start_interval_counts(events, out, ckpt, lateness="0 seconds")
     _run_in_two_halves(spark, files, start)
     got = spark.read.parquet(out)
     want = counting.interval_type_counts_job(spark, odd)
@@ -159,7 +159,7 @@ def test_hotspot_stream_equals_batch_on_closed_ticks(spark, sf01):
 
     def start():
         events = jobs.read_stream(spark, folder_of(files), schema)
-        return jobs.start_hotspots(events, fed, out, ckpt)
+        return jobs.start_hotspots(events, fed, out, ckpt, lateness="0 seconds")
     _run_in_two_halves(spark, files, start)
     got = spark.read.parquet(out).select("tick", "position", "cell_lat", "cell_lon", "gscore",
                                          F.col("value").alias("line"))
@@ -179,7 +179,7 @@ def test_carried_snapshots_stream_equals_batch(spark, sf001):
 
     def start():
         events = jobs.read_stream(spark, folder_of(files), schema)
-        return carried.start_activity_snapshots(events, out, state, ckpt)
+        return carried.start_activity_snapshots(events, out, state, ckpt, lateness="0 seconds")
     _run_in_two_halves(spark, files, start)
     got = spark.read.parquet(out).drop("batch_id")
     want = activity.activity_snapshot_job(spark, sf001)
@@ -200,7 +200,8 @@ def test_carried_running_sums_stream_equals_batch(spark, odd):
         updates = jobs.read_stream(spark, folder_of(files), schema).filter(
             F.col("count_key").isNotNull() & F.col("reported_count").isNotNull())
         queries = carried.start_running_sums(updates, "count_key", "emitted_at",
-                                             "reported_count", out, state, ckpt, raw_out=raw)
+                                             "reported_count", out, state, ckpt, raw_out=raw,
+                                             lateness="0 seconds")
         for q in queries[1:]:
             q.awaitTermination()
         return queries[0]
@@ -225,7 +226,7 @@ def test_carried_legacy_hotspots_stream_equals_batch(spark, sf001):
 
     def start():
         events = jobs.read_stream(spark, folder_of(files), schema)
-        return carried.start_legacy_hotspots(events, fed, out, state, ckpt)
+        return carried.start_legacy_hotspots(events, fed, out, state, ckpt, lateness="0 seconds")
     _run_in_two_halves(spark, files, start)
     got = spark.read.parquet(out).select("tick", "position", "cell_lat", "cell_lon", "gscore",
                                          F.col("value").alias("line"))
@@ -245,11 +246,11 @@ def test_carried_type_counts_stream_equal_batch(spark, odd):
 
     def start_zero():
         events = jobs.read_stream(spark, folder_of(files), schema)
-        return carried.start_zero_filled_counts(events, *outs["zero"])
+        return carried.start_zero_filled_counts(events, *outs["zero"], lateness="0 seconds")
 
     def start_cumulative():
         events = jobs.read_stream(spark, folder_of(files), schema)
-        return carried.start_cumulative_type_counts(events, *outs["cumulative"])
+        return carried.start_cumulative_type_counts(events, *outs["cumulative"], lateness="0 seconds")
 
     half = len(files) // 2
     land(files[:half])
