@@ -154,8 +154,13 @@ def train(docs: DataFrame, usable: Column, sample_docs: int = 2_000, snippets: i
     room = F.greatest(F.length("text") - WINDOW, F.lit(0))
     cuts = F.array(*[F.substring("text", (room * i / max(1, snippets - 1)).cast("int") + 1, F.lit(WINDOW))
                      for i in range(snippets)])
-    rows = (docs.where(usable & F.col("text").isNotNull() & F.col("lang").isNotNull())
-            .select("lang", cuts.alias("cuts"), F.xxhash64("doc_id").alias("place"))
+    place = F.xxhash64("doc_id")
+    labelled = docs.where(usable & F.col("lang").isNotNull())
+    # Twice the rows needed lie below this hash, so that texts are cut for few others.
+    share = min(1.0, 2 * sample_docs / max(1, labelled.count()))
+    highest = min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63)
+    rows = (labelled.where((place <= highest) & F.col("text").isNotNull())
+            .select("lang", cuts.alias("cuts"), place.alias("place"))
             .orderBy("place", "lang", "cuts").limit(sample_docs).collect())
     pairs = [(cut, row["lang"]) for row in rows for cut in row["cuts"] if any(map(str.isalpha, cut))]
     return fit([p[0] for p in pairs], [p[1] for p in pairs])
