@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyberpulse.llm.common import cut_lineage
+
 # Element names of the HTML standard, by what they mean here.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
@@ -49,6 +51,7 @@ SPACE = re.compile(r"\s+")
 
 MIN_PAGES = 5        # pages of a host from which a subtree can be a template
 MIN_SHARE = 0.2      # of the host's pages
+BROADCAST_BYTES = 8_000_000     # of template lists that every executor may hold
 
 
 @dataclass
@@ -209,17 +212,15 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """
     def convert(batches):
         for batch in batches:
-            found = [template_candidates(parse(page)) for page in batch.column(1).to_pylist()]
-            # The hash 0 stands for the page itself, to count the host's pages.
-            lists = [[0, *hashes] for hashes in found]
+            lists = [template_candidates(parse(page)) for page in batch.column(1).to_pylist()]
             hosts = batch.column(0).take(pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists])))
             yield pa.record_batch([hosts, pa.array([h for x in lists for h in x], pa.int64())], names=["host", "subtree"])
 
-    counted = (pages.select(_host(F.col("url")).alias("host"), "html").where("html is not null")
-               .mapInArrow(convert, "host string, subtree long").groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    own = pages.select(_host(F.col("url")).alias("host"), "html").where("html is not null")
+    counted = (own.mapInArrow(convert, "host string, subtree long").groupBy("host", "subtree").agg(F.count("*").alias("n"))
                .where(F.col("n") >= MIN_PAGES))
-    total = counted.where("subtree = 0").select("host", F.col("n").alias("pages"))
-    return (counted.where("subtree <> 0").join(total, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
+    total = own.groupBy("host").agg(F.count("*").alias("pages"))
+    return (counted.join(total, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
             .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
 
 
@@ -238,6 +239,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
                                   names=["page_id", "url", "text"])
 
     own = pages.select(F.col("page_id").cast("long"), "url", "html", _host(F.col("url")).alias("host"))
-    return (own.join(site_templates(pages), "host", "left").select("page_id", "url", "html", "templates")
+    templates = cut_lineage(site_templates(pages))
+    size = templates.agg(F.sum(F.length("host") + 8 * F.size("templates"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:     # beyond, pages move to their host's list, and large hosts are split
+        templates = F.broadcast(templates)
+    return (own.join(templates, "host", "left").select("page_id", "url", "html", "templates")
             .mapInArrow(convert, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
