@@ -14,6 +14,11 @@ The search sorts suffixes, but only those that can decide something:
 4. A loser tree merges the runs.  It keeps the prefix lengths that are known,
    so no character is compared twice, and yields the common prefix of
    neighbours.  With the text before the marks, this tells which strings repeat.
+
+A task merges all suffixes that begin alike.  Where a short string has more marks
+than a task should hold, such as at the ends of a passage that a large part of
+the corpus quotes, the strings around its marks are hashed instead and their
+first places found by aggregation, which no single task has to gather.
 """
 
 from __future__ import annotations
@@ -31,7 +36,8 @@ from cyberpulse.session import run_folder
 LENGTH = 100                # bytes of a repeated string
 GRAM = 32                   # bytes that mark a position
 REACH = LENGTH - GRAM       # how far before its mark a string can start
-BUCKET_ROWS = 40_000        # suffixes that a task merges
+BUCKET_ROWS = 40_000        # suffixes that a task merges, and marks of one short string among them
+MARKS_AT_ONCE = 4_096       # marks whose strings are listed in one batch
 
 _TABLE = np.random.default_rng(1).integers(0, 2 ** 64, 256, dtype=np.uint64)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -54,14 +60,19 @@ def _slide(values: np.ndarray, least) -> np.ndarray:
     return least(values[:-rest], values[rest:]) if rest else values
 
 
-def marks(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Marked positions of a text of at least LENGTH bytes, the hashes of their
-    GRAM bytes, and the hashes of all text that strings around them can hold."""
+def _hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the GRAM bytes, and of the twice as many, from every position."""
     gram, width = _TABLE[raw], 1
     while width < GRAM:
         gram = _mixed(gram[:-width], gram[width:])
         width *= 2
-    double = _mixed(gram[:-width], gram[width:])
+    return gram, _mixed(gram[:-width], gram[width:])
+
+
+def marks(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Marked positions of a text of at least LENGTH bytes, the hashes of their
+    GRAM bytes, and the hashes of all text that strings around them can hold."""
+    gram, double = _hashes(raw)
     edge = np.zeros(REACH, dtype=np.uint64)
     at = np.flatnonzero(_slide(np.concatenate((edge, _slide(gram, np.minimum), edge)), np.maximum) == gram)
     low, high = np.maximum(0, at - REACH), np.minimum(len(raw), at + LENGTH)
@@ -117,7 +128,8 @@ def _marked(docs: DataFrame) -> DataFrame:
 
 
 def _settled(docs: DataFrame) -> DataFrame:
-    """Per document: ``copied`` stretches, and the ``open_marks`` that only their suffixes can settle."""
+    """Per document: ``copied`` stretches, and the ``open_marks`` that only their
+    suffixes can settle, or as ``crowded_marks`` those with too many alike for one task."""
     found = _marked(docs)
     common = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     # Batches have sent each surrounding once, so a group has as many rows as there are batches.
@@ -125,10 +137,43 @@ def _settled(docs: DataFrame) -> DataFrame:
     own = F.struct("doc_id", "place")
     copied = F.when(F.col("stop").isNotNull(), F.struct(F.col("place").alias("start"), "stop")).when(
         F.min(own).over(same) < own, F.struct((F.col("place") - REACH).alias("start"), (F.col("place") + LENGTH).alias("stop")))
+    crowded = F.col("n") > BUCKET_ROWS
     return (found.join(common, "gram", "left").where("n is not null or stop is not null")
-            .select("doc_id", "place", copied.alias("copied")).groupBy("doc_id")
+            .select("doc_id", "place", "n", copied.alias("copied")).groupBy("doc_id")
             .agg(F.collect_list("copied").alias("copied"),
-                 F.collect_list(F.when(F.col("copied").isNull(), F.col("place"))).alias("open_marks")))
+                 F.collect_list(F.when(F.col("copied").isNull() & ~crowded, F.col("place"))).alias("open_marks"),
+                 F.collect_list(F.when(F.col("copied").isNull() & crowded, F.col("place"))).alias("crowded_marks")))
+
+
+def _repeated_around(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``stop`` of text that repeats around ``crowded_marks``.
+
+    Every string that holds a mark is known by two hashes, so that its first place
+    is a minimum taken before and after the shuffle."""
+    def convert(batches):
+        for batch in batches:
+            for doc_id, text, places in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                raw = _raw(text)
+                if len(raw) < LENGTH:
+                    continue
+                gram, double = _hashes(raw)
+                for i in range(0, len(places), MARKS_AT_ONCE):
+                    some = np.array(places[i:i + MARKS_AT_ONCE], dtype=np.int64)
+                    place, start = np.repeat(some, REACH + 1), (some[:, None] - np.arange(REACH + 1)).ravel()
+                    inside = (start >= 0) & (start + LENGTH <= len(raw))
+                    place, start = place[inside], start[inside]
+                    whole = _mixed(double[start], double[start + LENGTH - 2 * GRAM], 29)
+                    yield pa.record_batch([
+                        pa.array(np.full(len(place), doc_id, dtype=np.int64)), pa.array(place.astype(np.int32)),
+                        pa.array(start.astype(np.int32)), pa.array(gram[place].view(np.int64)),
+                        pa.array(whole.view(np.int64))], names=["doc_id", "place", "start", "gram", "whole"])
+
+    strings = texts.mapInArrow(convert, "doc_id long, place int, start int, gram long, whole long")
+    own = F.struct("doc_id", "start")
+    first = strings.groupBy("gram", "whole").agg(F.min(own).alias("first"), F.max(own).alias("last")).where("first < last")
+    # All repeated strings of a mark hold it, so that together they are one stretch.
+    return (strings.join(first, ["gram", "whole"]).where(own > F.col("first")).groupBy("doc_id", "place")
+            .agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("stop")).drop("place"))
 
 
 def front_coded(suffixes: list[bytes]) -> tuple[list[int], bytes, list[int]]:
@@ -278,8 +323,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = _runs(texts.join(settled.where("size(open_marks) > 0").select("doc_id", "open_marks"), "doc_id")
                  .select("doc_id", "text", "open_marks"), 1 + open_marks // BUCKET_ROWS)
     merged_stretches = runs.groupBy("bucket").applyInArrow(_merge, "doc_id long, start int, stop int")
+    crowded = texts.join(settled.where("size(crowded_marks) > 0").select("doc_id", "crowded_marks"), "doc_id")
     stretches = (settled.select("doc_id", F.explode("copied").alias("s")).select("doc_id", "s.start", "s.stop")
-                 .union(merged_stretches).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches")))
+                 .union(merged_stretches).union(_repeated_around(crowded.select("doc_id", "text", "crowded_marks")))
+                 .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("stretches")))
 
     def cut(batches):
         for batch in batches:

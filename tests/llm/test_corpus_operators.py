@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from cyberpulse.llm import common, jobs, neighbours, packing, repeats, simhash
@@ -100,7 +101,9 @@ def test_front_coded_runs_merge_in_order():
             assert after[0] == len(os.path.commonprefix([before[1], after[1]]))
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("alike", [repeats.BUCKET_ROWS, 8, 1])
+def test_repeats_equal_brute_force(spark, monkeypatch, alike):
+    monkeypatch.setattr(repeats, "BUCKET_ROWS", alike)
     rng = random.Random(6)
     texts = ["".join(rng.choice("abcdé ") for _ in range(rng.randint(0, 600))) for _ in range(25)]
     for _ in range(60):
