@@ -12,6 +12,7 @@ ever shuffled or joined.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -263,6 +264,32 @@ def getis_ord_dense(counts: DataFrame, box: Box = NYC_BOX) -> DataFrame:
     return cells.select("tick", "cell_lat", "cell_lon", g.alias("gscore"))
 
 
+def touching_areas(cells: DataFrame) -> DataFrame:
+    """``tick, cell_lat, cell_lon`` with ``area_lat, area_lon``: the first cell
+    of the area that the cell belongs to.
+
+    An area links the cells of one tick that share an edge or a corner, however
+    long the chain.  A tick holds at most the cells of the box, so each is
+    labelled in one task.
+    """
+    def label(tick: pd.DataFrame) -> pd.DataFrame:
+        loose = set(zip(tick["cell_lat"], tick["cell_lon"]))
+        area = {}
+        for first in sorted(loose):
+            reached = [first] if first in loose else []
+            loose.discard(first)
+            for lat, lon in reached:
+                area[lat, lon] = first
+                near = {(lat + i, lon + j) for i, j in BLOCK_OFFSETS} & loose
+                loose -= near
+                reached.extend(near)
+        own = [area[c] for c in zip(tick["cell_lat"], tick["cell_lon"])]
+        return tick.assign(area_lat=[a[0] for a in own], area_lon=[a[1] for a in own])
+
+    return cells.select("tick", "cell_lat", "cell_lon").groupBy("tick").applyInPandas(
+        label, "tick timestamp, cell_lat int, cell_lon int, area_lat int, area_lon int")
+
+
 # --------------------------------------------------------- Gi*, as coded
 
 def cumulative_cell_counts(counts: DataFrame, every: str | int) -> DataFrame:

@@ -76,12 +76,7 @@ def running_type_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_country_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two changelogs in one frame: per type (kind ``type``) and per
     type_country key (kind ``type_country``), over every record."""
-    events = attack_events(spark, data_dir)
-    by_type = C.count_by_type(events).select(F.lit("type").alias("kind"),
-                                            F.col("attack_type").alias("key"), "count")
-    by_country = C.count_by_type_country(events).select(F.lit("type_country").alias("kind"),
-                                                        "key", "count")
-    return by_type.unionByName(by_country)
+    return C.type_and_country_keys(attack_events(spark, data_dir)).groupBy("kind", "key").count()
 
 
 def tumbling_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ Gi* score, in its standard form and as the legacy scorer computed it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cyberpulse.functions.columns import interval_end
 from cyberpulse.operators import spatial as G
 from cyberpulse.operators.filters import drop_protocol_noise
 from cyberpulse.plans.ingest import DECODED_FEED_CTE, staged_feed_records
 from cyberpulse.plans.sql import IN_BOX, NOISE_FREE, as_ts, cell, tick_us
 from cyberpulse.schemas import NYC_BOX
+from cyberpulse.session import cut_lineage
 from cyberpulse.sources.tables import attack_events, grid_lines
 
 TICK = "10 seconds"
@@ -80,6 +83,37 @@ def daily_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.ordered_hotspots(scores)
 
 
+def daily_hotspot_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's touching hot spots merged into areas, so that one area gives
+    one alert: its first cell, size, attacks and highest-scoring cell."""
+    counts = cut_lineage(_counts(spark, data_dir, "1 day"))
+    hot = cut_lineage(G.ordered_hotspots(G.getis_ord(counts, NYC_BOX, positive_only=True)))
+    cell = ["tick", "cell_lat", "cell_lon"]
+    peak = F.max_by(F.struct("cell_lat", "cell_lon", "gscore"), "position")
+    return (G.touching_areas(hot).join(hot, cell).join(counts, cell, "left")
+            .groupBy("tick", "area_lat", "area_lon")
+            .agg(F.count("*").alias("cells"), F.coalesce(F.sum("count"), F.lit(0)).alias("attacks"), peak.alias("peak"))
+            .select("tick", "area_lat", "area_lon", "cells", "attacks", F.col("peak.cell_lat").alias("peak_lat"),
+                    F.col("peak.cell_lon").alias("peak_lon"), F.col("peak.gscore").alias("peak_gscore")))
+
+
+def daily_hotspot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's hot spots as known at midnight against those from all its
+    records: which were added, withdrawn or kept once late records were in."""
+    attacks = G.box_attacks(_records(spark, data_dir).select("event_ts", "ingested_at", "latitude", "longitude"), NYC_BOX)
+    counts = cut_lineage(
+        attacks.withColumn("tick", interval_end("event_ts", "1 day")).groupBy("tick", "cell_lat", "cell_lon")
+        .agg(F.count("*").alias("count"), F.count_if(F.col("ingested_at") < F.col("tick")).alias("at_close")))
+    cell = ["tick", "cell_lat", "cell_lon"]
+    at_close = G.getis_ord_dense(counts.where("at_close > 0").select(*cell, F.col("at_close").alias("count")), NYC_BOX)
+    final = G.getis_ord_dense(counts.select(*cell, "count"), NYC_BOX)
+    was, now = (F.coalesce(F.col(c) > 0, F.lit(False)) for c in ("gscore_at_close", "gscore_final"))
+    return (final.withColumnRenamed("gscore", "gscore_final")
+            .join(at_close.withColumnRenamed("gscore", "gscore_at_close"), cell, "left").where(was | now)
+            .select(*cell, "gscore_at_close", "gscore_final",
+                    F.when(was & now, "kept").when(now, "added").otherwise("withdrawn").alias("change")))
+
+
 def getis_ord_legacy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy score of every box cell at every 10-second tick, drift included."""
     return G.getis_ord_legacy_dense(_counts(spark, data_dir), TICK, NYC_BOX, 2200, 2200)
@@ -260,6 +294,33 @@ pos AS (SELECT * FROM gstd WHERE gscore IS NOT NULL AND NOT isnan(gscore) AND gs
 {_ordered('pos')}
 """
 
+DAILY_HOTSPOT_AREAS_SQL = f"""
+WITH RECURSIVE hot AS ({DAILY_HOTSPOTS_SQL}),
+reach AS (SELECT tick, cell_lat AS a, cell_lon AS b, cell_lat, cell_lon FROM hot
+          UNION
+          SELECT r.tick, r.a, r.b, h.cell_lat, h.cell_lon FROM reach r JOIN hot h
+          ON h.tick = r.tick AND abs(h.cell_lat - r.cell_lat) <= 1 AND abs(h.cell_lon - r.cell_lon) <= 1),
+area AS (SELECT tick, cell_lat, cell_lon, min((a, b)) AS first FROM reach GROUP BY ALL),
+attacks AS (SELECT {as_ts(tick_us('event_ts', 86_400_000_000))} AS tick, cell_lat, cell_lon, count(*) AS n
+            FROM ({_BOX_CELLS}) GROUP BY ALL)
+SELECT tick, first[1] AS area_lat, first[2] AS area_lon, count(*) AS cells,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS attacks, arg_max(cell_lat, position) AS peak_lat,
+       arg_max(cell_lon, position) AS peak_lon, arg_max(gscore, position) AS peak_gscore
+FROM area JOIN hot USING (tick, cell_lat, cell_lon) LEFT JOIN attacks USING (tick, cell_lat, cell_lon)
+GROUP BY tick, first
+"""
+
+_AT_CLOSE = f"{_BOX_CELLS} AND epoch_us(ingested_at) < {tick_us('event_ts', 86_400_000_000)}"
+
+DAILY_HOTSPOT_RESTATEMENTS_SQL = f"""
+WITH fin AS (WITH {_base(86_400_000_000)} SELECT * FROM gstd),
+clo AS (WITH {_base(86_400_000_000, _AT_CLOSE)} SELECT * FROM gstd)
+SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, clo.gscore AS gscore_at_close, fin.gscore AS gscore_final,
+       CASE WHEN clo.gscore > 0 AND fin.gscore > 0 THEN 'kept' WHEN fin.gscore > 0 THEN 'added'
+            ELSE 'withdrawn' END AS change
+FROM fin LEFT JOIN clo USING (t, cell_lat, cell_lon) WHERE fin.gscore > 0 OR clo.gscore > 0
+"""
+
 FED_CELL_HOTSPOTS_SQL = f"""
 WITH {_base(10_000_000)}, {_FED}
 SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, gscore FROM gstd JOIN fed USING (cell_lat, cell_lon)

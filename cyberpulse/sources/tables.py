@@ -7,6 +7,7 @@ Readers name only the columns a job needs so the scan prunes the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,6 +31,13 @@ def grid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "grid_lines")
 
 
+def grid_file(spark: SparkSession, path: str) -> DataFrame:
+    """The grid feed from its text file, one ``value`` for each line: without
+    white space at its ends, then without double quotes.  Blank lines stay."""
+    line = F.regexp_replace("value", r"^[ \t\r\x0B\f]+|[ \t\r\x0B\f]+\z", "")
+    return spark.read.text(path, lineSep="\n").select(F.replace(line, F.lit('"'), F.lit("")).alias("value"))
+
+
 def letter_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "letter_lines")
 

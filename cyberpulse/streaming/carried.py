@@ -163,11 +163,12 @@ CELLS_SCHEMA = "cell_lat int, cell_lon int, D long"
 def start_legacy_hotspots(records: DataFrame, fed_cells: DataFrame, out: str, state: str,
                           checkpoint: str, *, ts: str = "event_ts", every: str = "10 seconds",
                           box: Box = NYC_BOX, n: int = 2200, divisor: int = 2200,
-                          lateness: str,
+                          positive_only: bool = True, lateness: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """The as-coded hot-spot score per closed tick, with all-time diagonal
     sums kept in a carried table (at most one row per box cell) across ticks
-    and restarts; positive fed cells are published in ascending order."""
+    and restarts; positive fed cells are published in ascending order.
+    Without ``positive_only``, every fed cell is published at every tick."""
     cells = (G.with_cells(drop_protocol_noise(records).select(ts, "latitude", "longitude"))
              .filter(in_box("cell_lat", "cell_lon", box))
              .select(ts, "cell_lat", "cell_lon"))
@@ -182,6 +183,8 @@ def start_legacy_hotspots(records: DataFrame, fed_cells: DataFrame, out: str, st
             return
         moments = G.tick_moments(batch).select("tick", F.col("total").alias("S"))
         first = moments.agg(F.min("tick")).scalar()
+        if not positive_only:
+            prev = prev.unionByName(fed_cells.select("cell_lat", "cell_lon", F.lit(0).cast("long").alias("D")))
         seed = prev.select(F.lit(None).cast("timestamp").alias("tick"), "cell_lat", "cell_lon",
                            F.col("D").alias("d")).withColumn("tick", first)
         d = G.diagonal_increments(batch, box).unionByName(seed) \
@@ -189,7 +192,8 @@ def start_legacy_hotspots(records: DataFrame, fed_cells: DataFrame, out: str, st
         totals = G.carried_diagonal_totals(d, moments, every)
         scores = totals.select("tick", "cell_lat", "cell_lon", "tick_bucket",
                                G.legacy_score(F.col("D"), F.col("S"), n, divisor).alias("gscore"))
-        ordered = G.ordered_hotspots(G.fed_cells_only(positive_hotspots(scores), fed_cells))
+        ordered = G.ordered_hotspots(G.fed_cells_only(
+            positive_hotspots(scores) if positive_only else scores, fed_cells))
         ordered.select("tick", "position", "cell_lat", "cell_lon", "gscore",
                        G.cell_label("cell_lat", "cell_lon").alias("key"),
                        G.score_line().alias("value")) \

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cyberpulse.functions.columns import line_field
 from cyberpulse.operators import spatial as G
-from cyberpulse.operators.counts import words
+from cyberpulse.operators.counts import type_and_country_keys, words
 from cyberpulse.operators.filters import drop_protocol_noise, in_box
 from cyberpulse.operators.projections import count_summaries, summary_json
 from cyberpulse.plans.ingest import FEED_POSITION, region_rows
@@ -88,6 +88,23 @@ def start_running_type_counts(events: DataFrame, out: str, checkpoint: str,
     return write_count_changelog(counts, "attack_type", "count", out, checkpoint, trigger)
 
 
+def start_type_country_counts(events: DataFrame, out: str, checkpoint: str,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Running counts per type and per type and country of every record,
+    published as two changelogs: ``out/type`` and ``out/type_country``."""
+    counts = type_and_country_keys(events).groupBy("kind", "key").count()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for kind in ("type", "type_country"):
+            (batch.where(F.col("kind") == kind).select("key", "count")
+             .write.mode("overwrite").parquet(f"{out}/{kind}/batch_id={batch_id}"))
+        batch.unpersist()
+
+    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
+
+
 def start_type_summaries(records: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Running type counts of decoded records published as count-summary JSON,

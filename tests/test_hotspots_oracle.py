@@ -18,6 +18,10 @@ CASES = [
     (H.ordered_hotspots, H.ORDERED_HOTSPOTS_SQL, "sf01"),
     (H.daily_hotspots, H.DAILY_HOTSPOTS_SQL, "sf01"),
     (H.daily_hotspots, H.DAILY_HOTSPOTS_SQL, "odd"),
+    (H.daily_hotspot_areas, H.DAILY_HOTSPOT_AREAS_SQL, "sf01"),
+    (H.daily_hotspot_areas, H.DAILY_HOTSPOT_AREAS_SQL, "odd"),
+    (H.daily_hotspot_restatements, H.DAILY_HOTSPOT_RESTATEMENTS_SQL, "sf01"),
+    (H.daily_hotspot_restatements, H.DAILY_HOTSPOT_RESTATEMENTS_SQL, "odd"),
     (H.fed_cell_hotspots, H.FED_CELL_HOTSPOTS_SQL, "sf01"),
     (H.hotspot_job, H.HOTSPOT_JOB_SQL, "sf01"),
     (H.getis_ord_scores, H.GETIS_ORD_SCORES_SQL, "sf001"),

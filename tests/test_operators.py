@@ -57,6 +57,15 @@ def by_tick(df, value_col="count", key="attack_type"):
     return out
 
 
+def test_touching_cells_form_areas(spark):
+    cells = [(1, 5, 5), (1, 6, 6), (1, 7, 5), (1, 5, 8), (1, 9, 5), (2, 6, 5)]
+    df = spark.createDataFrame(cells, "tick long, cell_lat int, cell_lon int").withColumn("tick", F.timestamp_seconds("tick"))
+    got = {(r.t, r.cell_lat, r.cell_lon): (r.area_lat, r.area_lon)
+           for r in G.touching_areas(df).withColumn("t", F.unix_seconds("tick")).collect()}
+    assert got == {(1, 5, 5): (5, 5), (1, 6, 6): (5, 5), (1, 7, 5): (5, 5), (1, 5, 8): (5, 8), (1, 9, 5): (9, 5),
+                   (2, 6, 5): (6, 5)}
+
+
 def test_counts_without_noise_rule(ticks_df):
     assert as_dict(K.count_by_type(ticks_df), ["attack_type"], "count") == {
         ("MALWARE",): 3, ("DDOS",): 2, ("TELNET",): 1, ("BACKDOOR",): 1}

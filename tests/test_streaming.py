@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cyberpulse.plans import counting, grid, hotspots, ingest, text
@@ -59,17 +60,32 @@ def test_running_type_counts_changelog_equals_batch(spark, odd):
     assert _rows(latest, ["attack_type", "count"]) == _rows(want, ["attack_type", "count"])
 
 
+def test_type_country_changelogs_equal_batch(spark, odd):
+    files = split_table(table_path(odd, "attack_events"), "ingested_at", 4)
+    schema = spark.read.parquet(table_path(odd, "attack_events")).schema
+    out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def start():
+        events = jobs.read_stream(spark, folder_of(files), schema)
+        return jobs.start_type_country_counts(events, out, ckpt)
+    _run_in_two_halves(spark, files, start)
+    want = counting.type_country_counts_job(spark, odd)
+    for kind in ("type", "type_country"):
+        latest = read_changelog(spark, f"{out}/{kind}")
+        assert _rows(latest, ["key", "count"]) == _rows(want.where(F.col("kind") == kind), ["key", "count"])
+
+
 def test_type_summaries_stream_final_values(spark, sf001):
     files = split_table(table_path(sf001, "attack_feed"), "received_at", 3)
     schema = spark.read.parquet(table_path(sf001, "attack_feed")).schema
-    land(files)
-    staged, ck1 = tempfile.mkdtemp(), tempfile.mkdtemp()
-    feed = jobs.read_stream(spark, folder_of(files), schema)
-    jobs.start_ingest(feed, staged, ck1).awaitTermination()
-    records = spark.read.parquet(f"{staged}/records").drop("batch_id")
-    rec_stream = jobs.read_stream(spark, f"{staged}/records", records.schema)
-    out, ck2 = tempfile.mkdtemp(), tempfile.mkdtemp()
-    jobs.start_type_summaries(rec_stream, out, ck2).awaitTermination()
+    staged, ck1, out, ck2 = (tempfile.mkdtemp() for _ in range(4))
+
+    def start():
+        feed = jobs.read_stream(spark, folder_of(files), schema)
+        jobs.start_ingest(feed, staged, ck1).awaitTermination()
+        records = spark.read.parquet(f"{staged}/records").drop("batch_id")
+        return jobs.start_type_summaries(jobs.read_stream(spark, f"{staged}/records", records.schema), out, ck2)
+    _run_in_two_halves(spark, files, start)
     latest = read_changelog(spark, out, "key", "value").select(
         F.col("key").alias("attack_type"), F.col("value").alias("summary"))
     want = ingest.ingest_type_summaries(spark, sf001)
@@ -96,20 +112,18 @@ def test_tumbling_window_changelog_equals_batch(spark, odd):
 def test_word_count_and_letters_stream_equal_batch(spark, sf001):
     files = split_table(table_path(sf001, "text_lines"), "received_at", 3)
     schema = spark.read.parquet(table_path(sf001, "text_lines")).schema
-    land(files)
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-    lines = jobs.read_stream(spark, folder_of(files), schema)
-    jobs.start_word_count(lines, out, ckpt).awaitTermination()
+    _run_in_two_halves(spark, files, lambda: jobs.start_word_count(
+        jobs.read_stream(spark, folder_of(files), schema), out, ckpt))
     latest = read_changelog(spark, out).select(F.col("key").alias("word"), "count")
     want = text.word_count_job(spark, sf001)
     assert _rows(latest, ["word", "count"]) == _rows(want, ["word", "count"])
 
     files = split_table(table_path(sf001, "letter_lines"), "received_at", 3)
     schema = spark.read.parquet(table_path(sf001, "letter_lines")).schema
-    land(files)
     out, ckpt = tempfile.mkdtemp(), tempfile.mkdtemp()
-    lines = jobs.read_stream(spark, folder_of(files), schema)
-    jobs.start_letter_hopping(lines, out, ckpt).awaitTermination()
+    _run_in_two_halves(spark, files, lambda: jobs.start_letter_hopping(
+        jobs.read_stream(spark, folder_of(files), schema), out, ckpt))
     log = spark.read.parquet(out)
     latest = (log.groupBy("key", "window_start")
               .agg(F.max_by(F.struct("window_end", "count"), "batch_id").alias("u"))
@@ -217,7 +231,11 @@ def test_carried_running_sums_stream_equals_batch(spark, odd):
         F.col("count_key").isNotNull() & F.col("reported_count").isNotNull()).count()
 
 
-def test_carried_legacy_hotspots_stream_equals_batch(spark, sf001):
+@pytest.mark.parametrize("job,score", [
+    (hotspots.hotspot_legacy_job, {}),
+    (hotspots.hotspot_legacy_all_cells_job, {"positive_only": False, "n": 2276, "divisor": 2275}),
+], ids=["positive", "all"])
+def test_carried_legacy_hotspots_stream_equals_batch(spark, sf001, job, score):
     from cyberpulse.streaming import carried
     files = split_table(table_path(sf001, "attack_events"), "event_ts", 4)
     schema = spark.read.parquet(table_path(sf001, "attack_events")).schema
@@ -226,11 +244,11 @@ def test_carried_legacy_hotspots_stream_equals_batch(spark, sf001):
 
     def start():
         events = jobs.read_stream(spark, folder_of(files), schema)
-        return carried.start_legacy_hotspots(events, fed, out, state, ckpt, lateness="0 seconds")
+        return carried.start_legacy_hotspots(events, fed, out, state, ckpt, lateness="0 seconds", **score)
     _run_in_two_halves(spark, files, start)
     got = spark.read.parquet(out).select("tick", "position", "cell_lat", "cell_lon", "gscore",
                                          F.col("value").alias("line"))
-    want = hotspots.hotspot_legacy_job(spark, sf001)
+    want = job(spark, sf001)
     last = want.agg(F.max("tick")).collect()[0][0]
     want = want.filter(F.col("tick") < F.lit(last))
     got = got.filter(F.col("tick") < F.lit(last))
