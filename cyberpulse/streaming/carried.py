@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cyberpulse.functions.columns import tick_millis, tick_text
+from cyberpulse.functions.columns import interval_end, tick_millis, tick_text
 from cyberpulse.operators import spatial as G
 from cyberpulse.operators.activity import snapshot_records
 from cyberpulse.operators.filters import drop_protocol_noise, in_box, positive_hotspots
@@ -79,6 +79,29 @@ def _start(stream: DataFrame, state: str, checkpoint: str, finish: Callable[[Dat
             .foreachBatch(once).trigger(**(trigger or {"availableNow": True})).start())
 
 
+def start_late_split(records: DataFrame, out: str, state: str, checkpoint: str,
+                     *, ts: str, every: str, lateness: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Set aside the rows that come after their interval has closed.
+
+    ``out/late`` holds rows whose interval ended ``lateness`` or more before the
+    newest time of earlier batches, ``out/on_time`` all others, so that together
+    they are the input.  A tick job with the same settings that reads
+    ``out/on_time`` as its stream, in whole batches, drops none of its rows;
+    the late ones stay at hand for a restatement.
+    """
+    def finish(batch: DataFrame, batch_id: int) -> None:
+        before = _previous(batch.sparkSession, state, batch_id, "newest timestamp")
+        closed = before.agg(F.max("newest") - F.expr(f"INTERVAL {lateness}")).scalar()
+        late = F.coalesce(interval_end(ts, every) <= closed, F.lit(False))
+        for name, rows in (("on_time", batch.where(~late)), ("late", batch.where(late))):
+            rows.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+        (before.union(batch.select(ts)).agg(F.max("newest").alias("newest"))
+         .write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}"))
+
+    return _start(records, state, checkpoint, finish, trigger)
+
+
 FIRST_SCHEMA = ("latitude double, longitude double, first_seen timestamp, event_id long, "
                 "attack_type string, attack_subtype string, timestamp string, country string, "
                 "city string, first_tick timestamp")

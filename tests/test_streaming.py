@@ -184,6 +184,29 @@ def test_hotspot_stream_equals_batch_on_closed_ticks(spark, sf01):
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
+def test_hotspots_lose_no_row_that_is_not_in_the_late_table(spark, sf01):
+    from cyberpulse.operators import spatial as G
+    from cyberpulse.operators.filters import drop_protocol_noise
+    from cyberpulse.streaming import carried
+    files = split_table(table_path(sf01, "attack_events"), "ingested_at", 24)
+    events = spark.read.parquet(table_path(sf01, "attack_events"))
+    split, state, ck1, out, ck2 = (tempfile.mkdtemp() for _ in range(5))
+    interval = {"ts": "event_ts", "every": "10 seconds", "lateness": "0 seconds"}
+
+    def start():
+        arriving = jobs.read_stream(spark, folder_of(files), events.schema, max_files_per_trigger=1)
+        carried.start_late_split(arriving, split, state, ck1, **interval).awaitTermination()
+        return jobs.start_hotspots(jobs.read_stream(spark, f"{split}/on_time", events.schema), None, out, ck2, **interval)
+    _run_in_two_halves(spark, files, start)
+    on_time, late = (spark.read.parquet(f"{split}/{name}").select(events.columns) for name in ("on_time", "late"))
+    assert late.count() and on_time.unionAll(late).exceptAll(events).isEmpty()
+    assert on_time.count() + late.count() == events.count()
+    want = G.ordered_hotspots(G.getis_ord(G.cell_counts(drop_protocol_noise(on_time)), positive_only=True))
+    last = want.agg(F.max("tick")).scalar()
+    closed = want.where(F.col("tick") < last)
+    assert _rows(spark.read.parquet(out).where(F.col("tick") < last), want.columns) == _rows(closed, want.columns)
+
+
 def test_carried_snapshots_stream_equals_batch(spark, sf001):
     from cyberpulse.plans import activity
     from cyberpulse.streaming import carried
