@@ -12,7 +12,6 @@ ever shuffled or joined.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -269,25 +268,22 @@ def touching_areas(cells: DataFrame) -> DataFrame:
     of the area that the cell belongs to.
 
     An area links the cells of one tick that share an edge or a corner, however
-    long the chain.  A tick holds at most the cells of the box, so each is
-    labelled in one task.
+    long the chain.  A tick holds at most the cells of the box, so they fit in
+    one array: each cell joins the areas it touches into one.
     """
-    def label(tick: pd.DataFrame) -> pd.DataFrame:
-        loose = set(zip(tick["cell_lat"], tick["cell_lon"]))
-        area = {}
-        for first in sorted(loose):
-            reached = [first] if first in loose else []
-            loose.discard(first)
-            for lat, lon in reached:
-                area[lat, lon] = first
-                near = {(lat + i, lon + j) for i, j in BLOCK_OFFSETS} & loose
-                loose -= near
-                reached.extend(near)
-        own = [area[c] for c in zip(tick["cell_lat"], tick["cell_lon"])]
-        return tick.assign(area_lat=[a[0] for a in own], area_lon=[a[1] for a in own])
-
-    return cells.select("tick", "cell_lat", "cell_lon").groupBy("tick").applyInPandas(
-        label, "tick timestamp, cell_lat int, cell_lon int, area_lat int, area_lon int")
+    def add(areas: Column, cell: Column) -> Column:
+        def touches(area: Column) -> Column:
+            return F.exists(area, lambda c: (F.abs(c["cell_lat"] - cell["cell_lat"]) <= 1)
+                            & (F.abs(c["cell_lon"] - cell["cell_lon"]) <= 1))
+        joined = F.concat(F.flatten(F.filter(areas, touches)), F.array(cell))
+        return F.concat(F.filter(areas, lambda area: ~touches(area)), F.array(joined))
+
+    none = F.array().cast("array<array<struct<cell_lat:int,cell_lon:int>>>")
+    areas = F.aggregate(F.collect_set(F.struct("cell_lat", "cell_lon")), none, add)
+    return (cells.groupBy("tick").agg(areas.alias("areas")).select("tick", F.explode("areas").alias("area"))
+            .select("tick", F.array_min("area").alias("first"), F.inline("area"))
+            .select("tick", "cell_lat", "cell_lon", F.col("first.cell_lat").alias("area_lat"),
+                    F.col("first.cell_lon").alias("area_lon")))
 
 
 # --------------------------------------------------------- Gi*, as coded

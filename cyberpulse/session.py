@@ -34,18 +34,16 @@ def build_session(app_name: str = "cyberpulse", master: str | None = None,
 
 
 def scale_conf(input_bytes: int, executor_cores: int, executors: int,
-               partition_bytes: int = 256 * 1024 * 1024,
-               max_partitions: int = 200_000) -> dict[str, str]:
+               partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Settings that keep partitions a few hundred megabytes at any input size.
 
     Scans split files into ``partition_bytes`` pieces; shuffles start with
     enough partitions for the whole input at that size (at least two waves
-    of tasks, capped to keep scheduling and shuffle metadata bounded) and
-    adaptive execution coalesces the small ones and splits skewed ones at
+    of tasks) and adaptive execution coalesces the small ones and splits skewed ones at
     run time.
     """
     slots = max(1, executor_cores * executors)
-    parts = min(max_partitions, max(2 * slots, -(-input_bytes // partition_bytes)))
+    parts = max(2 * slots, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(parts),

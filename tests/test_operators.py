@@ -266,5 +266,5 @@ def test_scale_settings_grow_with_input():
     small = scale_conf(10 * 1024**3, 8, 4)
     large = scale_conf(100 * 1024**4, 8, 1000)
     assert int(small["spark.sql.shuffle.partitions"]) == 64
-    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(large["spark.sql.shuffle.partitions"]) == 409_600     # 256 MB each
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
