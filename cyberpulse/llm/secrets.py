@@ -2,6 +2,8 @@
 
 Three patterns find assignments, access keys and long hexadecimal strings.
 Other strings are candidates if a sensitive word stands shortly before them.
+Strings that only a dot or a line end parts from such a one belong to it, as the
+lines of a private key or the parts of a web token do, and are taken as one.
 Each is measured by the bytes it adds when zstandard compresses it between its
 neighbouring text, primed with a dictionary of common identifiers: names, paths
 and prose are mostly predicted, random keys are not.
@@ -21,9 +23,17 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"(?:(?<![A-Za-z0-9+/_=-])(?!(?<=\\)n)|(?<=\\n))[A-Za-z0-9+/_=-]{20,}")     # not the n of an escaped line end
 SENSITIVE = re.compile(r"auth|bearer|cookie|credential|key|passphrase|passwd|password|private|pwd|secret|session|signature|token",
                        re.ASCII | re.IGNORECASE)
+# What may stand between the parts of one secret: a dot, or a line end with the marks of
+# quoted and escaped text around it.  Parts between dots can be short.
+LINE_END = r"""(?:[\x20\t"'+,>]*(?:\\r)?(?:\\n?|\r?\n))"""
+BETWEEN = re.compile(rf"""(?:\.[A-Za-z0-9+/_=-]{{1,19}})*\.|{LINE_END}{{1,2}}[\x20\t"'+,>]*""")
+# Short last lines: padded, or in front of the end mark of a key block.
+LAST_LINES = re.compile(rf"(?:{LINE_END}[\x20\t>]*[A-Za-z0-9+/=]{{1,19}}){{1,2}}(?:(?<==)(?![A-Za-z0-9+/_=-])|(?={LINE_END}[\x20\t>]*n?-----END))")
+# The start of a key block with its header lines, which can be longer than ``NEAR``.
+KEY_START = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z ]*-----\s*(?:[A-Za-z-]+: [^\n]*\n\s*)*")
 NEAR = 48           # characters before a candidate in which a sensitive word counts
 AROUND = 400        # characters on either side that the compressor has seen
 NOVEL_SHARE = 0.7   # added bytes per character from which a candidate is reported
@@ -68,6 +78,30 @@ class SecretScanner:
 
         return (size(before + text[start:end] + after) - size(before + after)) / (end - start)
 
+    @staticmethod
+    def _candidates(text: str, known: list[tuple[str, int, int]]) -> list[list[tuple[int, int]]]:
+        """Strings in sensitive surroundings and outside the known spans, each as the spans of its parts."""
+        key_starts = {m.end() for m in KEY_START.finditer(text)} if "-----BEGIN" in text else ()
+        found: list[list[tuple[int, int]]] = []
+        before = None       # end of the last string, if it was in sensitive surroundings
+        joined = False      # whether that string is the last one in ``found``
+        for m in CANDIDATE.finditer(text):
+            start, end = m.span()
+            follows = before is not None and BETWEEN.fullmatch(text, before, start) is not None
+            if not (follows or start in key_starts or SENSITIVE.search(text, max(0, start - NEAR), start)):
+                before = None
+                continue
+            before = end
+            if any(a < end and start < b for _, a, b in known):
+                joined = False
+                continue
+            if follows and joined:
+                found[-1].append((start, end))
+            else:
+                found.append([(start, end)])
+            joined = True
+        return found
+
     def scan(self, text: str | None) -> list[tuple[str, int, int]]:
         """(kind, start, end) in characters, by start and then in the order of ``KINDS``."""
         found = []
@@ -81,13 +115,15 @@ class SecretScanner:
         if longest >= 32:
             found += [("hex", *m.span()) for m in HEX.finditer(text)]
         if longest >= 20 and SENSITIVE.search(text):
-            known = list(found)
-            for m in CANDIDATE.finditer(text):
-                start, end = m.span()
-                if (SENSITIVE.search(text, max(0, start - NEAR), start)
-                        and not any(a < end and start < b for _, a, b in known)
-                        and self.added_share(text, start, end) >= NOVEL_SHARE):
+            for parts in self._candidates(text, list(found)):
+                start, end = parts[0][0], parts[-1][1]
+                if len(parts) > 1 or text.startswith(("\n", "\r", "\\"), end):
+                    last = LAST_LINES.match(text, end)
+                    end = last.end() if last else end
+                if self.added_share(text, start, end) >= NOVEL_SHARE:
                     found.append(("novel", start, end))
+                elif len(parts) > 1:
+                    found += [("novel", a, b) for a, b in parts if self.added_share(text, a, b) >= NOVEL_SHARE]
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
     def redact(self, text: str | None) -> str | None:
