@@ -30,6 +30,9 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .()-]{0,2}\d){6,12}(?!\w)",
 }
 
+# Digits or signs of the shortest value of the kinds that are written in groups and have check digits.
+SHORTEST = {"card": 13, "iban": 15}
+
 
 def _check_digit(digits: str) -> str:
     """The digit that makes a card number valid."""
@@ -141,6 +144,21 @@ class Pseudonymizer:
             out.append(c)
         return "".join(reversed(out)) + "@" + domain
 
+    @staticmethod
+    def _ends(kind: str, match: re.Match, again: bool) -> list[int]:
+        """Where the value may end, the longest first: grouped values can have other numbers or words behind them.
+
+        Parts of a match, and what is left of one (``again``), are cards only if
+        they have no group under three digits, or lists of small numbers would be full of cards.
+        """
+        value, start = match[0], match.start()
+        if kind not in SHORTEST:
+            return [match.end()]
+        parts = [len(value)] * again + [gap.start() for gap in reversed(list(re.finditer("[ -]", value)))]
+        return [match.end()] * (not again) + [
+            start + n for n in parts if sum(c.isalnum() for c in value[:n]) >= SHORTEST[kind]
+            and (kind != "card" or min(map(len, re.split("[ -]", value[:n]))) >= 3)]
+
     def edits(self, text: str | None) -> list[tuple[str, int, int, str]]:
         """(kind, start, end, replacement) of every personal value, in order."""
         if not text or not re.search("[0-9@]", text):
@@ -149,12 +167,21 @@ class Pseudonymizer:
         for kind, pattern in self.patterns.items():
             if kind == "email" and "@" not in text:
                 continue
-            for match in pattern.finditer(text):
-                start, end = match.span()
-                if not any(a < end and start < b for _, a, b, _ in found):
-                    new = self.pseudonym(kind, match[0])
-                    if new is not None:
-                        found.append((kind, start, end, new))
+            at, again = 0, False
+            while match := pattern.search(text, at):
+                start, at = match.span()
+                ends, again = self._ends(kind, match, again), False
+                for end in ends:
+                    if not any(a < end and start < b for _, a, b, _ in found):
+                        new = self.pseudonym(kind, text[start:end])
+                        if new is not None:
+                            found.append((kind, start, end, new))
+                            at = end
+                            break
+                else:
+                    # A number or word in front may have been read as the value's first group.
+                    if kind in SHORTEST and " " in match[0]:
+                        at, again = start + match[0].index(" ") + 1, True
         return sorted(found, key=lambda e: e[1])
 
 
