@@ -46,7 +46,15 @@ newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|head
 share|sharing|social|related|recommended|widget|pagination|search|login|complementary|contentinfo)(?![a-z])""", re.VERBOSE)
 LAYOUT = re.compile(r"\S*(?:has|with|no)-\S*")     # says what stands beside the article, as in "with-sidebar"
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(>|\Z)""", re.DOTALL)
-ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
+# An id is often made from a heading, as in "related-work": it marks a part only if it has no other words than these.
+BESIDE = frozenset("""area articles bar block bottom box button buttons container content desktop div form global icons inner left
+links list main mobile outer overlay page placeholder post posts primary right row secondary section site slot sticky stories
+thread title toggle top unit wrap wrapper""".split())
+# Single words that are more often a heading than a part when an article has them as an id.
+TOPICS = frozenset("""ad ads banner consent cookie cookies footer gdpr header login menu modal nav navigation notice pagination popup
+search social widget""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 SPACE = re.compile(r"\s+")
 
 MIN_PAGES = 5        # pages of a host from which a subtree can be a template
@@ -57,7 +65,8 @@ BROADCAST_BYTES = 8_000_000     # of template lists that every executor may hold
 @dataclass
 class Element:
     name: str
-    marked: bool = False
+    marked: bool = False        # as no article text
+    topic: bool = False         # marked as such only outside articles
     parts: list = field(default_factory=list)   # texts and elements in page order
 
     def digest(self, into: list[tuple["Element", int]]) -> bytes:
@@ -70,12 +79,22 @@ class Element:
         return value
 
 
-def _marked(attributes: str) -> bool:
-    for name, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        if name.lower() == "hidden" or name.lower() == "aria-hidden" and value == "true" or MARKED.search(LAYOUT.sub("", value)):
-            return True
-    return False
+def _marks(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is marked as no article text, and whether it is so outside articles only."""
+    topic = False
+    for key, *values in ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), "".join(values).lower()
+        if key == "hidden" or key == "aria-hidden" and value == "true":
+            return True, False
+        if key in ("class", "role") and MARKED.search(LAYOUT.sub("", value)):
+            return True, False
+        if key == "id" and MARKED.search(LAYOUT.sub("", value)):
+            words = [word for word in re.split("[^a-z]+", value) if word]
+            if name not in HEADINGS and all(word in BESIDE or MARKED.fullmatch(word) for word in words):
+                if value not in TOPICS:
+                    return True, False
+                topic = True
+    return False, topic
 
 
 MAX_DEPTH = 200     # deeper elements become their ancestor's direct children
@@ -114,7 +133,7 @@ def parse(page: str) -> Element:
                 break
             if above in BLOCKS:
                 break
-        element = Element(name, _marked(tag[3]) if tag[3] else False)
+        element = Element(name, *_marks(name, tag[3]))
         open_elements[-1].parts.append(element)
         if name in VOID:
             continue
@@ -128,8 +147,9 @@ def parse(page: str) -> Element:
     return root
 
 
-def _is_left_out(element: Element) -> bool:
-    return element.name in LEFT_OUT or element.marked and element.name not in ("html", "body", "article", "main")
+def _is_left_out(element: Element, in_article: bool) -> bool:
+    return element.name in LEFT_OUT or (element.marked or element.topic and not in_article) and element.name not in (
+        "html", "body", "article", "main")
 
 
 def template_candidates(root: Element) -> list[int]:
@@ -146,7 +166,7 @@ def template_candidates(root: Element) -> list[int]:
         for part in element.parts:
             if isinstance(part, str):
                 continue
-            if _is_left_out(part):      # counted as a whole: menus and footers are a site's usual templates
+            if _is_left_out(part, inside):      # counted as a whole: menus and footers are a site's usual templates
                 found.append(hashes[id(part)])
             else:
                 holds |= walk(part, inside)
@@ -175,7 +195,7 @@ def main_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
 
     def find(element: Element) -> None:
         for part in element.parts:
-            if not isinstance(part, str) and not _is_left_out(part):
+            if not isinstance(part, str) and not _is_left_out(part, False):
                 articles.append(part) if part.name in ARTICLE else find(part)
 
     def read(element: Element) -> None:
@@ -187,7 +207,7 @@ def main_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
                 blocks[-1].append(html.unescape(part))
             elif part.name == "br":
                 blocks[-1].append(" ")
-            elif not _is_left_out(part) and id(part) not in hashes:
+            elif not _is_left_out(part, bool(articles)) and id(part) not in hashes:
                 read(part)
         if block:
             blocks.append([])
