@@ -1,14 +1,15 @@
 """Main text of web pages, with site templates removed.
 
-Pages of one site share menus, banners and footers.  Every element's subtree is
+Pages of one site share menus, banners and footers.  Every container's subtree is
 hashed, Spark counts in how many pages of its host each hash occurs, and
 subtrees that recur across many pages are deleted before the text is read.
 Elements whose name, role or class says that they are not the article (menus,
 forms, adverts, comments and so on) go as well, however rare their content.
 
-The article itself is protected: its paragraphs and headings are content even
-if many pages quote them, so inside an ``article`` or ``main`` element only
-recurring containers such as share bars are deleted.
+Paragraphs, headings, table cells and single words are content even if many
+pages have them, so only recurring containers such as link boxes are deleted:
+inside an ``article`` or ``main`` element boxes and sections, elsewhere lists and
+tables too.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ aside form button select textarea input dialog menu title xmp noembed noframes""
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td
 tfoot th thead tr ul caption""".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th tr table tbody thead ul ol dl figure figcaption".split())
+BOXES = frozenset("address center details dir div fieldset section".split())
+LISTS = frozenset("dl ol table ul".split())
 ARTICLE = frozenset("article main".split())
 # What an open element is closed by, where end tags may be left out.
 CLOSED_BY = {"p": BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "body", "html"},
@@ -152,30 +154,26 @@ def _is_left_out(element: Element, in_article: bool) -> bool:
         "html", "body", "article", "main")
 
 
-def template_candidates(root: Element) -> list[int]:
-    """Hashes of the subtrees that may be deleted as templates."""
+def template_candidates(root: Element) -> dict[int, int]:
+    """Hashes of the subtrees that may be deleted as templates, by the ``id`` of their elements."""
     elements: list[tuple[Element, int]] = []
     root.digest(elements)
     hashes = {id(e): value for e, value in elements}
-    found = []
+    found = {}
 
     def walk(element: Element, in_article: bool) -> bool:
         """Whether the subtree holds an article."""
         holds = element.name in ARTICLE
         inside = in_article or holds
         for part in element.parts:
-            if isinstance(part, str):
-                continue
-            if _is_left_out(part, inside):      # counted as a whole: menus and footers are a site's usual templates
-                found.append(hashes[id(part)])
-            else:
+            if not isinstance(part, str) and not _is_left_out(part, inside):
                 holds |= walk(part, inside)
-        if not holds and element.name not in ("html", "body") and not (in_article and element.name not in BLOCKS - PROSE):
-            found.append(hashes[id(element)])
+        if not holds and (element.name in BOXES or element.name in LISTS and not in_article):
+            found[id(element)] = hashes[id(element)]
         return holds
 
     walk(root, False)
-    return list(dict.fromkeys(found))
+    return found
 
 
 def main_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
@@ -184,12 +182,7 @@ def main_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
     If the page has an ``article`` or ``main`` element, only text inside one
     counts; otherwise all text that is left.
     """
-    hashes: dict[int, int] = {}
-    if templates:
-        elements: list[tuple[Element, int]] = []
-        root.digest(elements)
-        deletable = set(template_candidates(root)) & templates
-        hashes = {id(e): value for e, value in elements if value in deletable}
+    deleted = {e for e, value in template_candidates(root).items() if value in templates} if templates else ()
     blocks: list[list[str]] = [[]]
     articles: list[Element] = []
 
@@ -207,7 +200,7 @@ def main_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
                 blocks[-1].append(html.unescape(part))
             elif part.name == "br":
                 blocks[-1].append(" ")
-            elif not _is_left_out(part, bool(articles)) and id(part) not in hashes:
+            elif not _is_left_out(part, bool(articles)) and id(part) not in deleted:
                 read(part)
         if block:
             blocks.append([])
@@ -232,7 +225,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """
     def convert(batches):
         for batch in batches:
-            lists = [template_candidates(parse(page)) for page in batch.column(1).to_pylist()]
+            lists = [set(template_candidates(parse(page)).values()) for page in batch.column(1).to_pylist()]
             hosts = batch.column(0).take(pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists])))
             yield pa.record_batch([hosts, pa.array([h for x in lists for h in x], pa.int64())], names=["host", "subtree"])
 
