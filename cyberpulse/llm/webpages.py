@@ -61,7 +61,8 @@ SPACE = re.compile(r"\s+")
 
 MIN_PAGES = 5        # pages of a host from which a subtree can be a template
 MIN_SHARE = 0.2      # of the host's pages
-BROADCAST_BYTES = 8_000_000     # of template lists that every executor may hold
+MANY_PAGES = 1000    # from which it is one whatever the share
+BROADCAST_BYTES = 8_000_000     # of templates that every task may hold
 
 
 @dataclass
@@ -216,25 +217,32 @@ def _host(url):
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``templates``: the hashes of subtrees that recur on it.
+def _containers(pages: DataFrame) -> DataFrame:
+    """A row for each different ``subtree`` of each page that can be a template, with the page's columns but ``html``."""
+    keys = [name for name in pages.columns if name != "html"]
 
-    A subtree is a template if it occurs in at least ``MIN_PAGES`` pages of the
-    host and in a share of ``MIN_SHARE`` of them.  That bounds a host's list by
-    the number of subtrees that its average page has, divided by the share.
-    """
     def convert(batches):
         for batch in batches:
-            lists = [set(template_candidates(parse(page)).values()) for page in batch.column(1).to_pylist()]
-            hosts = batch.column(0).take(pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists])))
-            yield pa.record_batch([hosts, pa.array([h for x in lists for h in x], pa.int64())], names=["host", "subtree"])
+            lists = [set(template_candidates(parse(page)).values()) for page in batch.column("html").to_pylist()]
+            rows = pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists]))
+            yield pa.record_batch([*(batch.column(key).take(rows) for key in keys), pa.array([h for x in lists for h in x], pa.int64())],
+                                  names=[*keys, "subtree"])
+
+    return pages.where("html is not null").mapInArrow(convert, ", ".join(f"{key} string" for key in keys) + ", subtree long")
+
+
+def site_templates(pages: DataFrame) -> DataFrame:
+    """``host`` and ``subtree``, the hash, of every container that recurs on a host.
 
-    own = pages.select(_host(F.col("url")).alias("host"), "html").where("html is not null")
-    counted = (own.mapInArrow(convert, "host string, subtree long").groupBy("host", "subtree").agg(F.count("*").alias("n"))
-               .where(F.col("n") >= MIN_PAGES))
-    total = own.groupBy("host").agg(F.count("*").alias("pages"))
-    return (counted.join(total, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+    It is a template if it occurs in at least ``MIN_PAGES`` pages of the host and
+    either in a share of ``MIN_SHARE`` of them or in ``MANY_PAGES``, so that large
+    hosts lose the boxes of their sections too.
+    """
+    own = pages.select(_host(F.col("url")).alias("host"), "html")
+    counted = _containers(own).groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
+    total = own.where("html is not null").groupBy("host").agg(F.count("*").alias("pages"))
+    return (counted.join(total, "host").where(F.col("n") >= F.least(MIN_SHARE * F.col("pages"), F.lit(float(MANY_PAGES))))
+            .select("host", "subtree"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -244,18 +252,27 @@ def extract_text(pages: DataFrame) -> DataFrame:
     and blocks are joined by line ends.  A null or empty page has empty text.
     Pages without a host in their address are compared with each other.
     """
+    own = pages.select(F.col("page_id").cast("long"), "url", "html", _host(F.col("url")).alias("host"))
+    templates = cut_lineage(site_templates(pages))
+    size = templates.agg(F.sum(F.length("host") + 8)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        by_host = templates.groupBy("host").agg(F.collect_list("subtree").alias("subtrees")).collect()
+        known = pages.sparkSession.sparkContext.broadcast({r.host: frozenset(r.subtrees) for r in by_host})
+        own = own.withColumn("templates", F.lit(None).cast("array<long>"))
+    else:       # every page gets only the templates that it has, found by host and hash
+        known = None
+        own = own.withColumn("content", F.md5("html"))
+        present = (_containers(own.select("host", "content", "html")).join(templates, ["host", "subtree"])
+                   .groupBy("host", "content").agg(F.collect_set("subtree").alias("templates")))
+        own = own.join(present, ["host", "content"], "left")
+
     def convert(batches):
         for batch in batches:
-            texts = [main_text(parse(page), frozenset(known or ())) if page else ""
-                     for page, known in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                  names=["page_id", "url", "text"])
+            page_id, url, pages, hosts, lists = batch.columns
+            texts = [main_text(parse(page), known.value.get(host, frozenset()) if known else frozenset(own or ())) if page else ""
+                     for page, host, own in zip(pages.to_pylist(), hosts.to_pylist(), lists.to_pylist())]
+            yield pa.record_batch([page_id, url, pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    own = pages.select(F.col("page_id").cast("long"), "url", "html", _host(F.col("url")).alias("host"))
-    templates = cut_lineage(site_templates(pages))
-    size = templates.agg(F.sum(F.length("host") + 8 * F.size("templates"))).first()[0] or 0
-    if size <= BROADCAST_BYTES:     # beyond, pages move to their host's list, and large hosts are split
-        templates = F.broadcast(templates)
-    return (own.join(templates, "host", "left").select("page_id", "url", "html", "templates")
+    return (own.select("page_id", "url", "html", "host", "templates")
             .mapInArrow(convert, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
