@@ -4,7 +4,8 @@ If a benchmark item of ``m`` characters occurs in a document with at most ``e``
 edits, the two share at least ``m - q + 1 - e * q`` q-grams, and all of them
 lie on neighbouring diagonals (position in the document minus position in the
 item).  Shared q-grams are counted in overlapping diagonal bands, and only
-bands that reach the bound are aligned.
+bands that reach the bound are aligned.  Long items are also searched in
+overlapping windows with their own edits, as documents may quote only a part.
 
 Texts are compared in lower case, with every run of ASCII marks and white space
 as one blank, so that layout and punctuation don't use up edits.
@@ -21,7 +22,8 @@ from cyberpulse.llm.common import keep_where
 
 Q = 8                       # one q-gram fills a 64-bit number
 EDIT_SHARE = 0.1
-BLOCK_CHARS = 4_000_000     # characters of benchmark text that a task holds
+WINDOW = 100                # characters of an item that are a match by themselves
+BLOCK_CHARS = 4_000_000     # characters of benchmark text, windows included, that a task holds
 SLOT_BITS = 22
 STEP = 1 << 20              # document bytes looked up at a time
 BAND_BITS, ITEM_BITS = 30, 20
@@ -168,11 +170,34 @@ class BenchmarkIndex:
             result[text][self.ids[item]] = found
 
 
+def with_windows(items: list[tuple[int, str]]) -> list[tuple[tuple[int, bool], str]]:
+    """The items under (item_id, False), and the windows of long ones under (item_id, True).
+
+    Windows start half a window apart, so every part of 1.5 windows holds one.
+    """
+    found = []
+    for item_id, text in items:
+        found.append(((item_id, False), text))
+        compared = plain(text).tobytes().decode("utf-8", "replace")
+        last = len(compared) - WINDOW
+        if last > 0:
+            found += [((item_id, True), compared[at:at + WINDOW]) for at in (*range(0, last, WINDOW // 2), last)]
+    return found
+
+
+def _by_item(hits: dict[tuple[int, bool], int]) -> dict[int, int]:
+    """The edits of every item: of the whole if it occurs, otherwise of its best window."""
+    found: dict[int, int] = {}
+    for (item_id, _), edits in sorted(hits.items()):
+        found.setdefault(item_id, edits)
+    return found
+
+
 def _blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
     """The benchmark in blocks of bounded size, each small enough for one task."""
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + total // BLOCK_CHARS
+    blocks = 1 + 3 * total // BLOCK_CHARS     # windows hold every character about twice more
     place = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
     return [[tuple(r) for r in items.where(place == b).collect()] for b in range(blocks)]
 
@@ -181,7 +206,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that occurs in it.
 
     Returns ``doc_id``, ``item_id`` and ``edits``, the fewest edits of any
-    occurrence; up to a tenth of the item's characters may differ.  Null and
+    occurrence; up to a tenth of the item's characters may differ.  If only a
+    part of a long item occurs, the edits are those of its best window; parts
+    of 1.5 times ``WINDOW`` characters always hold one.  Null and
     empty texts match nothing, and neither do items under 8 characters.
     Repeated documents give repeated rows.
     """
@@ -189,13 +216,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for items in _blocks(benchmark):
         def convert(batches, items=items):
-            index = BenchmarkIndex(items)
+            index = BenchmarkIndex(with_windows(items))
             for batch in batches:
                 for first in range(0, batch.num_rows, 256):
                     part = batch.slice(first, 256)
                     rows = [(doc_id, item_id, edits) for doc_id, hits in zip(
                         part.column(0).to_pylist(), index.matches(part.column(1).to_pylist()))
-                        for item_id, edits in sorted(hits.items())]
+                        for item_id, edits in _by_item(hits).items()]
                     yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)],
                                           names=["doc_id", "item_id", "edits"])
 
@@ -205,10 +232,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows in which a benchmark item occurs."""
+    """``docs`` without the rows in which a benchmark item or a long part of one occurs."""
     for items in _blocks(benchmark):
         def keep(items=items):
-            index = BenchmarkIndex(items)
+            index = BenchmarkIndex(with_windows(items))
             return lambda texts: [not hits for i in range(0, len(texts), 256) for hits in index.matches(texts[i:i + 256])]
 
         docs = keep_where(docs, keep)
