@@ -170,3 +170,11 @@ def test_pipeline_stages(spark, tmp_path):
             assert sorted(r.doc_id for r in now.collect()) == ([] if empty else list(want)), name
         assert empty or now.where("text like '%[SECRET]%' and n_chars = length(text)").count() == 1
         assert corpus_pipeline.STAGES[-1][1](spark, now, str(tmp_path)).count() == (0 if empty else 3)
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    rows = [(1, "a b c d", "x"), (1, "a b c d", "x"), (2, "a b c d", "y"), (3, "other words stand here", "x"), (None, "no id", "x"), (None, "no id", "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.one_of_each_group(spark, df, "")
+    assert got.columns == df.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[0], *rows[3:]], key=str)
