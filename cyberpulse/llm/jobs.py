@@ -15,12 +15,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyberpulse.llm import (decontamination, language, neighbours, packing, pseudonyms, repeats, secrets,
-                            simhash, token_trees, webpages)
+from cyberpulse.llm import (decontamination, language, neighbours, packing, patterns, periodic, pseudonyms, ranked,
+                            repeats, secrets, simhash, token_trees, webpages)
 from cyberpulse.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+END_OF_TEXT = 2
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 
@@ -116,3 +117,27 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing strings of 100 bytes that occur earlier leaves of every document."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return ranked.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def documents_packed_by_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces in sequences that hold next to no padding."""
+    return patterns.pack_by_patterns(read_table(spark, data_dir, "documents"),
+                                     tokenizer_definition("word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_TEXT)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How many repeating stretches of words every document holds, the longest of
+    them, and checksums of all stretches and of the text without the repeats."""
+    line = F.concat_ws("", F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    found = periodic.periodic_runs(docs).withColumn("longest", longest.cast("struct<length:long,start:long,period:long>"))
+    length, start, period = (F.col(f"longest.{name}") for name in ("length", "start", "period"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-start).alias("start"), length.alias("length"),
+        (-period).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(line, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
