@@ -131,16 +131,17 @@ WORD_SEPARATORS = "[^A-Za-z0-9_]+"
 def tokenize(line: Column | str, keep_leading_empty: bool = False) -> Column:
     """Array of lower-cased word tokens of a line, empty tokens removed.
 
-    With ``keep_leading_empty`` a line that starts with a separator also
-    yields one empty token first, as a Java-style splitter does.
+    With ``keep_leading_empty`` a line that starts with a separator and holds a
+    word also yields one empty token first, and an empty line yields one alone, as
+    a Java-style splitter does.
     """
     line = F.col(line) if isinstance(line, str) else line
     lowered = F.lower(line)
     words = F.filter(F.split(lowered, WORD_SEPARATORS), lambda w: w != F.lit(""))
     if not keep_leading_empty:
         return words
-    leading = lowered.rlike("^" + WORD_SEPARATORS)
-    return F.when(leading, F.concat(F.array(F.lit("")), words)).otherwise(words)
+    leading = lowered.rlike("^" + WORD_SEPARATORS) & (F.size(words) > 0)
+    return F.when(leading | (line == ""), F.concat(F.array(F.lit("")), words)).otherwise(words)
 
 
 def tick_millis(tick: Column | str) -> Column:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyberpulse.functions.columns import duration_micros, interval_end
+from cyberpulse.functions.columns import duration_micros, interval_end, tick_millis
 from cyberpulse.operators.activity import first_seen_locations
 
 _SCAN_SCHEMA = ("chunk long, tick long, rank int, latitude double, longitude double, "
@@ -73,23 +73,22 @@ def _scanner(n: int):
     return scan
 
 
-def recent_locations(records: DataFrame, every: str | int = "10 seconds", n: int = 100,
-                     ts: str = "ingested_at", seq: str = "event_id",
-                     chunk: str | int = "1 day") -> DataFrame:
-    """``tick, rank, latitude, longitude, first_seen, last_attack, attack_type,
-    country, city`` for the ``n`` most recently attacked locations at each
-    tick (all of them when fewer); rank 1 is the most recent.  The other
-    columns come from each location's first-ever record."""
+def last_attacks(records: DataFrame, every: str | int, ts: str = "ingested_at", seq: str = "event_id") -> DataFrame:
+    """``tick, latitude, longitude, last_us, last_seq``: each location's last attack
+    in each interval, times in microseconds."""
+    return (records.select(F.unix_micros(interval_end(ts, every)).alias("tick"), "latitude", "longitude",
+                           F.struct(F.unix_micros(ts).alias("last_us"), F.col(seq).alias("last_seq")).alias("a"))
+            .groupBy("tick", "latitude", "longitude").agg(F.max("a").alias("a"))
+            .select("tick", "latitude", "longitude", "a.last_us", "a.last_seq"))
+
+
+def rank_recent(last: DataFrame, every: str | int, n: int = 100, chunk: str | int = "1 day") -> DataFrame:
+    """``tick, rank, latitude, longitude, last_us`` of the ``n`` most recently attacked
+    locations at each tick, from :func:`last_attacks`."""
     step = duration_micros(every)
     chunk_us = duration_micros(chunk)
     if chunk_us % step:
         raise ValueError("the chunk must be a whole number of ticks")
-    tick_us = F.unix_micros(interval_end(ts, every))
-    last = (records.select(tick_us.alias("tick"), "latitude", "longitude",
-                           F.struct(F.unix_micros(ts).alias("last_us"),
-                                    F.col(seq).alias("last_seq")).alias("a"))
-            .groupBy("tick", "latitude", "longitude").agg(F.max("a").alias("a"))
-            .select("tick", "latitude", "longitude", "a.last_us", "a.last_seq"))
     pruned = _top_n(last, "tick", n).withColumn(
         "chunk", F.floor((F.col("tick") - F.lit(step)) / F.lit(chunk_us)).cast("long"))
 
@@ -106,10 +105,35 @@ def recent_locations(records: DataFrame, every: str | int = "10 seconds", n: int
     seeds = _top_n(seeds, "chunk", n).withColumn("tick", F.lit(None).cast("long"))
 
     scan_in = pruned.unionByName(seeds.select(*pruned.columns))
-    ranked = scan_in.groupBy("chunk").applyInPandas(_scanner(n), _SCAN_SCHEMA)
+    return scan_in.groupBy("chunk").applyInPandas(_scanner(n), _SCAN_SCHEMA).drop("chunk")
+
+
+def recent_locations(records: DataFrame, every: str | int = "10 seconds", n: int = 100,
+                     ts: str = "ingested_at", seq: str = "event_id",
+                     chunk: str | int = "1 day") -> DataFrame:
+    """``tick, rank, latitude, longitude, first_seen, last_attack, attack_type,
+    country, city`` for the ``n`` most recently attacked locations at each
+    tick (all of them when fewer); rank 1 is the most recent.  The other
+    columns come from each location's first-ever record."""
+    ranked = rank_recent(last_attacks(records, every, ts, seq), every, n, chunk)
     firsts = first_seen_locations(records, ts, seq).select(
         "latitude", "longitude", "first_seen", "attack_type", "country", "city")
     return (ranked.join(firsts, ["latitude", "longitude"])
             .select(F.timestamp_micros("tick").alias("tick"), "rank", "latitude", "longitude",
                     "first_seen", F.timestamp_micros("last_us").alias("last_attack"),
                     "attack_type", "country", "city"))
+
+
+def recent_activity(ranked: DataFrame, firsts: DataFrame, new: DataFrame) -> DataFrame:
+    """The live view of a tick: the ranking with each location's first record,
+    re-stamped with the tick, and the number of new locations.
+
+    ``ranked`` comes from :func:`rank_recent`, ``firsts`` holds the first records of
+    its locations, and ``new`` the ``new_locations`` of each tick that has any.
+    """
+    rows = (ranked.join(firsts.select("latitude", "longitude", "attack_type", "attack_subtype", "country", "city"),
+                        ["latitude", "longitude"])
+            .withColumn("tick", F.timestamp_micros("tick")).join(new, "tick", "left"))
+    return rows.select("tick", "rank", "latitude", "longitude", F.timestamp_micros("last_us").alias("last_attack"),
+                       tick_millis("tick").alias("timestamp"), "attack_type", "attack_subtype", "country", "city",
+                       F.coalesce("new_locations", F.lit(0)).cast("long").alias("new_locations"))

@@ -112,6 +112,21 @@ def fed_box_cells(lines: DataFrame, box: Box = NYC_BOX, line: str = "line") -> D
             .distinct())
 
 
+def fed_cell_times(lines: DataFrame, ts: str, box: Box = NYC_BOX, line: str = "line") -> DataFrame:
+    """``cell_lat, cell_lon, fed_at`` of the in-box cells: when each was first fed."""
+    lat, lon = parse_grid_cell(line)
+    return (lines.select(lat.alias("cell_lat"), lon.alias("cell_lon"), F.col(ts).alias("fed_at"))
+            .filter(in_box("cell_lat", "cell_lon", box)).groupBy("cell_lat", "cell_lon").agg(F.min("fed_at").alias("fed_at")))
+
+
+def hotspots_of_fed_cells(scores: DataFrame, fed: DataFrame) -> DataFrame:
+    """The scores of the cells fed before the tick, ranked within it, with
+    ``fed_at``.  ``fed`` holds at most one row for each box cell and is broadcast."""
+    shown = scores.join(F.broadcast(fed), ["cell_lat", "cell_lon"]).where(F.col("fed_at") < F.col("tick"))
+    return ordered_hotspots(shown).join(F.broadcast(fed), ["cell_lat", "cell_lon"]).select(
+        "tick", "position", "cell_lat", "cell_lon", "gscore", "fed_at")
+
+
 def grid_neighbors(cells: DataFrame, box: Box = NYC_BOX) -> DataFrame:
     """The clipped 3x3 neighbourhood of each cell, itself included; a cell
     outside the box has none."""
@@ -219,6 +234,33 @@ def getis_ord(counts: DataFrame, box: Box = NYC_BOX, positive_only: bool = False
     return sums.select("tick", "cell_lat", "cell_lon", F.try_divide(num, denom).alias("gscore"))
 
 
+def open_grid_hotspots(counts: DataFrame) -> DataFrame:
+    """``tick, cell_lat, cell_lon, attacks, gscore`` of the positive hot spots on a
+    grid without borders: every cell that ``counts`` names at any tick.
+
+    Such a grid can span the world, so no step gathers a tick's cells: counts are
+    scattered to the neighbouring cells and summed there, and a tick's moments are
+    summed apart and joined.  Scores are compared with 0 in whole numbers.
+    """
+    grid = cut_lineage(counts.select("cell_lat", "cell_lon").distinct())
+    n = grid.count()
+    cell = [(F.col(name) + F.col(f"o.{step}")).alias(name) for name, step in (("cell_lat", "di"), ("cell_lon", "dj"))]
+    around = F.explode(_offsets(BLOCK_OFFSETS)).alias("o")
+    weights = (grid.select("*", around).select(*cell).groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("w"))
+               .join(grid, ["cell_lat", "cell_lon"]))
+    own = F.when((F.col("o.di") == 0) & (F.col("o.dj") == 0), F.col("count")).otherwise(F.lit(0)).alias("own")
+    sums = (counts.select("*", around).select("tick", *cell, "count", own).groupBy("tick", "cell_lat", "cell_lon")
+            .agg(F.sum("count").alias("L"), F.sum("own").alias("attacks")))
+    whole = {name: F.col(name).cast("decimal(19,0)") for name in ("L", "w", "total", "sumsq")}
+    size = F.lit(n).cast("decimal(19,0)")
+    excess = size * whole["L"] - whole["w"] * whole["total"]
+    spread = F.sqrt((size * whole["sumsq"] - whole["total"] * whole["total"]).cast("double"))
+    w = F.col("w").cast("double")
+    return (sums.join(weights, ["cell_lat", "cell_lon"]).join(tick_moments(counts), "tick").where(excess > 0)
+            .select("tick", "cell_lat", "cell_lon", "attacks",
+                    (excess.cast("double") / (spread * F.sqrt((n * w - w * w) / F.lit(n - 1.0)))).alias("gscore")))
+
+
 def _tick_vectors(sums: DataFrame, value: str, box: Box, extra: list[str]) -> DataFrame:
     """One row per tick with ``v``: the dense vector of ``value`` over the box
     cells (0 for cells absent from ``sums``), built in linear time.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cyberpulse.functions.columns import interval_end
 from cyberpulse.operators.filters import drop_protocol_noise
-from cyberpulse.operators.ticks import bucket_of, next_tick
+from cyberpulse.operators.hotspot_changes import changes_between_ticks
+from cyberpulse.operators.ticks import bucket_of
 from cyberpulse.plans.counting import hourly_type_counts
 from cyberpulse.plans.hotspots import TICK, cell_counts, positive_hotspots
 from cyberpulse.plans.sql import NOISE_FREE, as_ts, tick_us
@@ -25,22 +26,20 @@ def attacker_ip_tick_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = (drop_protocol_noise(attack_events(spark, data_dir))
               .groupBy(interval_end("ingested_at", TICK).alias("tick"), "attacker_ip").agg(F.count(F.lit(1)).alias("count")))
-    return (counts.withColumn("total", F.sum("count").over(Window.partitionBy("tick")))
-            .where(F.col("attacker_ip").isNotNull())
+    return shares_of_ticks(counts)
+
+
+def shares_of_ticks(counts: DataFrame) -> DataFrame:
+    """``count``, ``total`` and ``share`` of each address, from the counts per tick and
+    address.  Totals are summed apart, so that no task holds all addresses of a tick."""
+    totals = counts.groupBy("tick").agg(F.sum("count").alias("total"))
+    return (counts.where(F.col("attacker_ip").isNotNull()).join(totals, "tick")
             .select("tick", "attacker_ip", "count", "total", (F.col("count") / F.col("total")).alias("share")))
 
 
 def hotspot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that became or stopped being hot spots since the tick before."""
-    ticks = cell_counts(spark, data_dir).select("tick").distinct()
-    following = next_tick(ticks.withColumn("grid", F.lit(0)), ["grid"], TICK).select("tick", "next_tick")
-    hot = positive_hotspots(spark, data_dir).select("tick", "cell_lat", "cell_lon", "gscore")
-    before = (hot.join(following, "tick").where(F.col("next_tick").isNotNull())
-              .select(F.col("next_tick").alias("tick"), "cell_lat", "cell_lon", F.lit(True).alias("was_hot")))
-    return (hot.join(before, ["tick", "cell_lat", "cell_lon"], "full")
-            .where(F.col("gscore").isNull() | F.col("was_hot").isNull())
-            .select("tick", "cell_lat", "cell_lon",
-                    F.when(F.col("was_hot").isNull(), "started").otherwise("stopped").alias("change"), "gscore"))
+    return changes_between_ticks(positive_hotspots(spark, data_dir), cell_counts(spark, data_dir).select("tick").distinct(), TICK)
 
 
 def attack_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +50,19 @@ def attack_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     first day have no baseline and are left out.
     """
     hourly = hourly_type_counts(spark, data_dir).select("tick", "attack_type", "count")
-    hour = F.expr("INTERVAL 1 HOUR")
-    baseline = (hourly.select("attack_type", F.col("count").cast("decimal(38,0)").alias("n"), F.explode(F.sequence(
+    hour, hours = F.expr("INTERVAL 1 HOUR"), F.lit(BASELINE_HOURS)
+    exact = "decimal(38,0)"     # the squares of large counts must not be rounded
+    baseline = (hourly.select("attack_type", F.col("count").cast(exact).alias("n"), F.explode(F.sequence(
         F.col("tick") + hour, F.col("tick") + F.expr(f"INTERVAL {BASELINE_HOURS} HOURS"), hour)).alias("tick"))
-        .groupBy("tick", "attack_type").agg(F.sum("n").cast("double").alias("s"), F.sum(F.col("n") * F.col("n")).cast("double").alias("q")))
+        .groupBy("tick", "attack_type").agg(F.sum("n").cast(exact).alias("s"), F.sum(F.col("n") * F.col("n")).cast(exact).alias("q")))
     first = hourly.agg(F.min("tick")).scalar()
-    excess = F.lit(float(BASELINE_HOURS)) * F.col("count") - F.col("s")
-    spread = F.lit(float(BASELINE_HOURS)) * F.col("q") - F.col("s") * F.col("s")
+    s, q = (F.coalesce(F.col(name), F.lit(0).cast(exact)) for name in ("s", "q"))
+    excess, spread = hours * F.col("count") - s, hours * q - s * s
     return (hourly.where(F.col("tick") >= first + F.expr(f"INTERVAL {BASELINE_HOURS} HOURS"))
-            .join(baseline, ["tick", "attack_type"], "left").fillna(0.0, ["s", "q"])
+            .join(baseline, ["tick", "attack_type"], "left")
             .where((excess > 0) & (excess * excess > 9 * spread))
-            .select("tick", "attack_type", "count", (F.col("s") / BASELINE_HOURS).alias("baseline_mean"),
-                    (F.sqrt(spread) / BASELINE_HOURS).alias("baseline_stddev")))
+            .select("tick", "attack_type", "count", (s.cast("double") / BASELINE_HOURS).alias("baseline_mean"),
+                    (F.sqrt(spread.cast("double")) / BASELINE_HOURS).alias("baseline_stddev")))
 
 
 def attacker_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from cyberpulse.operators import counts as C
 from cyberpulse.operators import projections as P
 from cyberpulse.operators import ticks as T
+from cyberpulse.operators.changelogs import changelog_snapshots
 from cyberpulse.operators.filters import drop_protocol_noise
 from cyberpulse.operators.windows import tumbling_counts
 from cyberpulse.plans.sql import NOISE_FREE, as_ts, clean_country, location_key, tick_us
 from cyberpulse.sources.tables import attack_events, count_updates
 
+BATCHES_PER_DAY = 8640
+
 # Column order of a record keyed by type.
 KEYED_RECORD_COLUMNS = [
     "key", "event_id", "event_ts", "attack_type", "attack_subtype", "latitude", "longitude",
@@ -214,6 +217,14 @@ def ddos_volume_windows(spark: SparkSession, data_dir: str) -> DataFrame:
                     "attacks", "total_length", "total_bps", "bps_unknown"))
 
 
+def changelog_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current counts at the end of every day of the published count changelog."""
+    updates = count_updates(spark, data_dir).select(
+        F.col("count_key").alias("key"), "batch_id", F.col("update_id").alias("seq"), F.col("reported_count").alias("count"))
+    return changelog_snapshots(updates, BATCHES_PER_DAY).select(
+        "snapshot_batch", F.col("key").alias("count_key"), "count", "batch_id")
+
+
 # ------------------------------------------------------------------ reference SQL
 
 ATTACK_TYPE_COUNTS_SQL = f"""
@@ -380,3 +391,11 @@ SELECT {as_ts('s')} AS window_start, {as_ts('s + 100000000')} AS window_end, cou
        count(*) FILTER (WHERE bps IS NULL) AS bps_unknown
 FROM r GROUP BY s
 """
+
+CHANGELOG_SNAPSHOTS_JOB_SQL = """
+WITH u AS (SELECT *, CAST(floor(batch_id / 8640) AS BIGINT) AS d FROM count_updates WHERE count_key IS NOT NULL),
+r AS (SELECT s.d, u.*, row_number() OVER (PARTITION BY s.d, count_key ORDER BY batch_id DESC, update_id DESC) AS age
+      FROM (SELECT DISTINCT d FROM u) s JOIN u ON u.d <= s.d)
+SELECT 8640 * d + 8639 AS snapshot_batch, count_key, reported_count AS count, batch_id
+FROM r WHERE age = 1 AND reported_count IS NOT NULL
+"""

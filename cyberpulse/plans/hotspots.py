@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cyberpulse.functions.columns import interval_end
 from cyberpulse.operators import spatial as G
 from cyberpulse.operators.filters import drop_protocol_noise
+from cyberpulse.operators.hotspot_changes import hotspot_revisions, published_counts
+from cyberpulse.operators.ticks import interval_counts
 from cyberpulse.plans.ingest import DECODED_FEED_CTE, staged_feed_records
 from cyberpulse.plans.sql import IN_BOX, NOISE_FREE, as_ts, cell, tick_us
 from cyberpulse.schemas import NYC_BOX
@@ -114,6 +116,35 @@ def daily_hotspot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(was & now, "kept").when(now, "added").otherwise("withdrawn").alias("change")))
 
 
+def world_daily_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which places anywhere in the world were attack hot spots on each day.
+
+    The grid is every cell ever attacked.  Missing and impossible positions are left out.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    known = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180) & ((latitude != 0) | (longitude != 0))
+    cells = G.with_cells(_records(spark, data_dir).select("event_ts", "latitude", "longitude").where(known))
+    counts = cut_lineage(interval_counts(cells, ["cell_lat", "cell_lon"], "event_ts", "1 day"))
+    return G.open_grid_hotspots(counts)
+
+
+def hotspot_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hot spots published every hour, with corrections of earlier ticks where late
+    records changed them."""
+    attacks = G.box_attacks(_records(spark, data_dir).select("event_ts", "ingested_at", "latitude", "longitude"), NYC_BOX)
+    return hotspot_revisions(cut_lineage(published_counts(attacks, "event_ts", "ingested_at", TICK, "1 hour")), NYC_BOX)
+
+
+def growing_grid_hotspots(records: DataFrame, grid_lines: DataFrame) -> DataFrame:
+    """Positive hot spots of the cells that the grid feed named before the tick.
+
+    ``grid_lines`` holds ``line`` and its time ``arrived_at``.  A cell counts as fed
+    from its earliest line on.
+    """
+    counts = G.cell_counts(drop_protocol_noise(records), "event_ts", TICK, NYC_BOX)
+    return G.hotspots_of_fed_cells(G.getis_ord(counts, NYC_BOX, positive_only=True), G.fed_cell_times(grid_lines, "arrived_at", NYC_BOX))
+
+
 def getis_ord_legacy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy score of every box cell at every 10-second tick, drift included."""
     return G.getis_ord_legacy_dense(_counts(spark, data_dir), TICK, NYC_BOX, 2200, 2200)
@@ -377,3 +408,44 @@ pos AS (SELECT * FROM gstd WHERE gscore IS NOT NULL AND NOT isnan(gscore) AND gs
 
 
 FEED_HOTSPOTS_SQL = _feed_hotspots_sql()
+
+# Every row of an earlier tick is compared at the hours that bring new ones.
+HOTSPOT_REVISIONS_JOB_SQL = f"""
+WITH a AS (SELECT {cell('latitude')} AS cell_lat, {cell('longitude')} AS cell_lon, {tick_us('event_ts', 10_000_000)} AS t,
+                  {tick_us('ingested_at', 3_600_000_000)} AS known FROM attack_events WHERE {NOISE_FREE}),
+r AS (SELECT *, greatest(known, (t + 3599999999) // 3600000000 * 3600000000) AS p FROM a WHERE {IN_BOX}),
+v AS (SELECT DISTINCT t, p FROM r),
+c AS (SELECT v.t, v.p, cell_lat, cell_lon, count(*) AS x FROM v JOIN r ON r.t = v.t AND r.p <= v.p GROUP BY ALL),
+m AS (SELECT t, p, sum(x) / 2296.0 AS mean, sqrt(sum(x * x) / 2296.0 - (sum(x) / 2296.0) * (sum(x) / 2296.0)) AS s FROM c GROUP BY ALL),
+l AS (SELECT t, p, cell_lat + i AS cell_lat, cell_lon + j AS cell_lon, sum(x) AS l
+      FROM c, range(-1, 2) a(i), range(-1, 2) b(j) GROUP BY ALL),
+w AS (SELECT *, (least(cell_lat + 1, 4090) - greatest(cell_lat - 1, 4050) + 1)
+                * (least(cell_lon + 1, -7370) - greatest(cell_lon - 1, -7425) + 1) AS w FROM l WHERE {IN_BOX}),
+g AS (SELECT t, p, cell_lat, cell_lon, (l - mean * w) / (s * sqrt((2296.0 * w - w * w) / 2295.0)) AS gscore
+      FROM w JOIN m USING (t, p) WHERE l > mean * w AND s > 0),
+o AS (SELECT t, p, lead(p) OVER (PARTITION BY t ORDER BY p) AS later FROM v),
+b AS (SELECT t, later AS p, cell_lat, cell_lon, gscore AS was FROM g JOIN o USING (t, p) WHERE later IS NOT NULL)
+SELECT {as_ts('p')} AS published_at, {as_ts('t')} AS tick, cell_lat, cell_lon,
+       CASE WHEN was IS NULL THEN 'added' WHEN gscore IS NULL THEN 'withdrawn' ELSE 'rescored' END AS change, gscore
+FROM g FULL JOIN b USING (t, p, cell_lat, cell_lon)
+WHERE was IS NULL OR gscore IS NULL OR round(was, 6) <> round(gscore, 6)
+"""
+
+WORLD_DAILY_HOTSPOTS_SQL = f"""
+WITH c AS (SELECT {tick_us('event_ts', 86_400_000_000)} AS t, {cell('latitude')} AS cell_lat, {cell('longitude')} AS cell_lon,
+                  count(*) AS x
+           FROM attack_events WHERE {NOISE_FREE} AND abs(latitude) <= 90 AND abs(longitude) <= 180
+                                    AND NOT (latitude = 0 AND longitude = 0) GROUP BY ALL),
+grid AS (SELECT DISTINCT cell_lat, cell_lon FROM c), size AS (SELECT count(*) AS n FROM grid),
+m AS (SELECT t, sum(x) AS s1, sum(x * x) AS s2 FROM c GROUP BY t),
+near AS (SELECT g.cell_lat, g.cell_lon, g.cell_lat + i AS near_lat, g.cell_lon + j AS near_lon
+         FROM grid g, range(-1, 2) a(i), range(-1, 2) b(j)),
+w AS (SELECT near.cell_lat, near.cell_lon, count(*) AS w FROM near JOIN grid ON grid.cell_lat = near_lat AND grid.cell_lon = near_lon
+      GROUP BY ALL),
+l AS (SELECT t, near.cell_lat, near.cell_lon, sum(x) AS l, sum(CASE WHEN c.cell_lat = near.cell_lat AND c.cell_lon = near.cell_lon
+                                                              THEN x ELSE 0 END) AS own
+      FROM near JOIN c ON c.cell_lat = near_lat AND c.cell_lon = near_lon GROUP BY ALL)
+SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, CAST(own AS BIGINT) AS attacks,
+       (l - s1 / n * w) / (sqrt(s2 / n - (s1 / n) * (s1 / n)) * sqrt((n * w - w * w) / (n - 1))) AS gscore
+FROM l JOIN w USING (cell_lat, cell_lon) JOIN m USING (t), size WHERE n * l > w * s1
+"""

@@ -19,7 +19,8 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts_java_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts keeping the empty leading token of lines that start with a separator."""
+    """Word counts with an empty token for every empty line and before the words of
+    every line that starts with a separator."""
     return word_count(text_lines(spark, data_dir), keep_leading_empty=True)
 
 
@@ -73,13 +74,11 @@ WHERE word <> '' GROUP BY word
 """
 
 WORD_COUNTS_JAVA_SPLIT_SQL = """
-WITH words AS (
-  SELECT unnest(regexp_split_to_array(lower(replace(line, 'İ', 'i' || chr(775))), '[^a-z0-9_]+')) AS word
-  FROM text_lines WHERE line IS NOT NULL),
-lead_empty AS (SELECT '' AS word FROM text_lines
-            WHERE line IS NOT NULL AND regexp_matches(lower(replace(line, 'İ', 'i' || chr(775))), '^[^a-z0-9_]'))
+WITH lines AS (SELECT lower(replace(line, 'İ', 'i' || chr(775))) AS line FROM text_lines WHERE line IS NOT NULL)
 SELECT word, count(*) AS count
-FROM (SELECT word FROM words WHERE word <> '' UNION ALL SELECT word FROM lead_empty)
+FROM (SELECT word FROM (SELECT unnest(regexp_split_to_array(line, '[^a-z0-9_]+')) AS word FROM lines) WHERE word <> ''
+      UNION ALL
+      SELECT '' FROM lines WHERE line = '' OR regexp_matches(line, '^[^a-z0-9_]+[a-z0-9_]'))
 GROUP BY word
 """
 

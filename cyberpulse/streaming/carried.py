@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,9 +30,10 @@ from cyberpulse.operators.ticks import carry_forward, carry_range, next_tick, ru
 from cyberpulse.schemas import NYC_BOX, Box
 from cyberpulse.sinks.writers import tee_raw
 from cyberpulse.streaming.jobs import closed_intervals
+from cyberpulse.streaming.parted import PartedTable, bucket
 
 
-def _previous(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame:
+def previous(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame:
     """The carried table written by the latest earlier batch, or an empty one."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
@@ -49,12 +50,26 @@ def _previous(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFr
     return spark.read.schema(schema).parquet(f"{folder}/batch_id={max(earlier)}")
 
 
-def _carry_over(prev: DataFrame, state: str, batch_id: int) -> None:
+def carry_over(prev: DataFrame, state: str, batch_id: int) -> None:
     """A batch that closed no tick keeps the previous table as its own."""
     prev.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
 
-def _start(stream: DataFrame, state: str, checkpoint: str, finish: Callable[[DataFrame, int], None],
+def run_batches(stream: DataFrame, checkpoint: str, finish: Callable[[DataFrame, int], None],
+                trigger: dict | None) -> StreamingQuery:
+    """Run ``finish`` on every micro-batch, computed once."""
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            finish(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(once).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_carried(stream: DataFrame, state: str, checkpoint: str, finish: Callable[[DataFrame, int], None],
            trigger: dict | None) -> StreamingQuery:
     """Run ``finish`` on every micro-batch, computed once.
 
@@ -63,20 +78,15 @@ def _start(stream: DataFrame, state: str, checkpoint: str, finish: Callable[[Dat
     """
     written: list[int] = []
 
-    def once(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            finish(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def keep_two(batch: DataFrame, batch_id: int) -> None:
+        finish(batch, batch_id)
         written.append(batch_id)
         while len(written) > 2:
             context = batch.sparkSession.sparkContext
             old = context._jvm.org.apache.hadoop.fs.Path(f"{state}/batch_id={written.pop(0)}")
             old.getFileSystem(context._jsc.hadoopConfiguration()).delete(old, True)
 
-    return (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(once).trigger(**(trigger or {"availableNow": True})).start())
+    return run_batches(stream, checkpoint, keep_two, trigger)
 
 
 def start_late_split(records: DataFrame, out: str, state: str, checkpoint: str,
@@ -91,7 +101,7 @@ def start_late_split(records: DataFrame, out: str, state: str, checkpoint: str,
     the late ones stay at hand for a restatement.
     """
     def finish(batch: DataFrame, batch_id: int) -> None:
-        before = _previous(batch.sparkSession, state, batch_id, "newest timestamp")
+        before = previous(batch.sparkSession, state, batch_id, "newest timestamp")
         closed = before.agg(F.max("newest") - F.expr(f"INTERVAL {lateness}")).scalar()
         late = F.coalesce(interval_end(ts, every) <= closed, F.lit(False))
         for name, rows in (("on_time", batch.where(~late)), ("late", batch.where(late))):
@@ -99,45 +109,54 @@ def start_late_split(records: DataFrame, out: str, state: str, checkpoint: str,
         (before.union(batch.select(ts)).agg(F.max("newest").alias("newest"))
          .write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}"))
 
-    return _start(records, state, checkpoint, finish, trigger)
+    return start_carried(records, state, checkpoint, finish, trigger)
 
 
+FIRST_FIELDS = ["first_seen", "event_id", "attack_type", "attack_subtype", "timestamp", "country", "city"]
 FIRST_SCHEMA = ("latitude double, longitude double, first_seen timestamp, event_id long, "
                 "attack_type string, attack_subtype string, timestamp string, country string, "
                 "city string, first_tick timestamp")
 
 
+def first_record(ts: str, seq: str) -> Column:
+    """The first record of a group of attacks, as a struct of ``FIRST_FIELDS``."""
+    return F.min(F.struct(F.col(ts).alias("first_seen"), F.col(seq).alias("event_id"), "attack_type", "attack_subtype",
+                          "timestamp", F.col("country_target").alias("country"), F.col("city_target").alias("city")))
+
+
+def keep_first_records(table: PartedTable, batch_id: int, seen: DataFrame, buckets: int) -> DataFrame:
+    """Merge the locations of ``seen`` into the table of first records, and return
+    those of the buckets that they belong to.  Other buckets are not touched."""
+    def combine(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("part", "latitude", "longitude").agg(F.min(F.struct(*FIRST_FIELDS, "first_tick")).alias("r"))
+                .select("part", "latitude", "longitude", "r.*"))
+    return table.merge(batch_id, seen.withColumn("part", bucket(["latitude", "longitude"], buckets)), combine)
+
+
 def start_activity_snapshots(records: DataFrame, out: str, state: str, checkpoint: str,
                              *, every: str = "10 seconds", ts: str = "ingested_at",
-                             seq: str = "event_id", lateness: str,
+                             seq: str = "event_id", lateness: str, buckets: int = 256,
                              trigger: dict | None = None) -> StreamingQuery:
     """Every tick, re-publish the first record of every location seen so far
-    as JSON keyed by the tick's epoch milliseconds."""
-    first = F.min(F.struct(
-        F.col(ts).alias("first_seen"), F.col(seq).alias("event_id"), "attack_type",
-        "attack_subtype", "timestamp", F.col("country_target").alias("country"),
-        F.col("city_target").alias("city")))
+    as JSON keyed by the tick's epoch milliseconds.
+
+    The first records are kept in ``buckets`` parts, of which a batch writes only
+    those that its locations belong to.
+    """
     per_tick = closed_intervals(drop_protocol_noise(records), ts, every, lateness,
-                                ["latitude", "longitude"], first.alias("r"))
+                                ["latitude", "longitude"], first_record(ts, seq).alias("r"))
+    table = PartedTable(records.sparkSession, state, FIRST_SCHEMA)
 
     def finish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.select("latitude", "longitude", "r.*", F.col("tick").alias("first_tick"))
-        carried = (_previous(spark, state, batch_id, FIRST_SCHEMA).unionByName(new)
-                   .groupBy("latitude", "longitude")
-                   .agg(F.min(F.struct("first_seen", "event_id", "attack_type", "attack_subtype",
-                                       "timestamp", "country", "city", "first_tick")).alias("r"))
-                   .select("latitude", "longitude", "r.*"))
-        carried.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
-        carried = spark.read.parquet(f"{state}/batch_id={batch_id}")
+        keep_first_records(table, batch_id, batch.select("latitude", "longitude", "r.*", F.col("tick").alias("first_tick")), buckets)
         ticks = batch.select("tick").distinct()
-        snaps = carry_forward(carried.drop("first_seen"), ticks, every).select(
+        snaps = carry_forward(table.read().drop("first_seen", "batch_id", "part"), ticks, every).select(
             "tick", "latitude", "longitude", tick_millis("tick").alias("key"),
             tick_millis("tick").alias("timestamp"), tick_text("tick").alias("tick_text"),
             "attack_type", "attack_subtype", "country", "city")
         snapshot_records(snaps).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return _start(per_tick, state, checkpoint, finish, trigger)
+    return run_batches(per_tick, checkpoint, finish, trigger)
 
 
 TOTALS_SCHEMA = "key string, total long"
@@ -154,9 +173,9 @@ def start_running_sums(counts: DataFrame, key: str, ts: str, value: str, out: st
 
     def finish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _previous(spark, state, batch_id, TOTALS_SCHEMA)
+        prev = previous(spark, state, batch_id, TOTALS_SCHEMA)
         if batch.isEmpty():
-            _carry_over(prev, state, batch_id)
+            carry_over(prev, state, batch_id)
             return
         ticks = batch.select("tick").distinct()
         first = ticks.agg(F.min("tick")).scalar()
@@ -174,7 +193,7 @@ def start_running_sums(counts: DataFrame, key: str, ts: str, value: str, out: st
         latest = rows.filter(F.col("next_tick").isNull()).select("key", "total")
         latest.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
-    queries = [_start(sums, state, checkpoint, finish, trigger)]
+    queries = [start_carried(sums, state, checkpoint, finish, trigger)]
     if raw_out:
         queries.append(tee_raw(counts, raw_out, raw_checkpoint or f"{checkpoint}-raw", trigger))
     return queries
@@ -200,9 +219,9 @@ def start_legacy_hotspots(records: DataFrame, fed_cells: DataFrame, out: str, st
 
     def finish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _previous(spark, state, batch_id, CELLS_SCHEMA)
+        prev = previous(spark, state, batch_id, CELLS_SCHEMA)
         if batch.isEmpty():
-            _carry_over(prev, state, batch_id)
+            carry_over(prev, state, batch_id)
             return
         moments = G.tick_moments(batch).select("tick", F.col("total").alias("S"))
         first = moments.agg(F.min("tick")).scalar()
@@ -224,7 +243,7 @@ def start_legacy_hotspots(records: DataFrame, fed_cells: DataFrame, out: str, st
         last = totals.groupBy("cell_lat", "cell_lon").agg(F.max("D").alias("D"))
         last.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
-    return _start(cells, state, checkpoint, finish, trigger)
+    return start_carried(cells, state, checkpoint, finish, trigger)
 
 
 def start_cumulative_type_counts(records: DataFrame, out: str, state: str, checkpoint: str,
@@ -252,9 +271,9 @@ def start_zero_filled_counts(records: DataFrame, out: str, state: str, checkpoin
 
     def finish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _previous(spark, state, batch_id, SEEN_SCHEMA)
+        prev = previous(spark, state, batch_id, SEEN_SCHEMA)
         if batch.isEmpty():
-            _carry_over(prev, state, batch_id)
+            carry_over(prev, state, batch_id)
             return
         seen = (prev.unionByName(batch.groupBy("attack_type")
                                  .agg(F.min("tick").alias("first_tick")))
@@ -271,4 +290,4 @@ def start_zero_filled_counts(records: DataFrame, out: str, state: str, checkpoin
                       .alias("value")) \
             .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    return _start(counts, state, checkpoint, finish, trigger)
+    return start_carried(counts, state, checkpoint, finish, trigger)

@@ -60,3 +60,11 @@ def test_changes_rebuild_the_hot_spots(spark, sf001):
             now.pop(cell) if cell in now else now.update({cell: r.gscore})
         assert now.keys() == hot.get(tick, {}).keys()
     assert not changes
+
+
+def test_surges_of_large_steady_counts_have_no_spread(spark, tmp_path, monkeypatch):
+    # Steady counts: their squares are beyond what a double holds exactly.
+    steady = 1_000_000_007
+    hours = [(_at(3600 * h), "MALWARE", steady + (5 if h == 30 else 0)) for h in range(1, 32)]
+    monkeypatch.setattr(alerts, "hourly_type_counts", lambda *_: spark.createDataFrame(hours, "tick timestamp, attack_type string, count long"))
+    assert [tuple(r)[2:] for r in alerts.attack_surge_alerts(spark, "").collect()] == [(steady + 5, float(steady), 0.0)]

@@ -31,6 +31,7 @@ CASES = [
     (C.count_update_sums, C.COUNT_UPDATE_SUMS_SQL),
     (C.type_count_update_stream, C.TYPE_COUNT_UPDATE_STREAM_SQL),
     (C.changelog_latest_counts, C.CHANGELOG_LATEST_COUNTS_SQL),
+    (C.changelog_snapshots_job, C.CHANGELOG_SNAPSHOTS_JOB_SQL),
 ]
 
 

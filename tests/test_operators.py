@@ -268,3 +268,10 @@ def test_scale_settings_grow_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 64
     assert int(large["spark.sql.shuffle.partitions"]) == 409_600     # 256 MB each
     assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
+
+
+@pytest.mark.parametrize("line,words", [
+    ("", [""]), ("!!! ???", []), (" \t", []), ("... ab c!", ["", "ab", "c"]), ("ab", ["ab"]), (None, None)])
+def test_empty_tokens_of_a_java_style_split(spark, line, words):
+    row = spark.createDataFrame([(line,)], "line string").select(C.tokenize("line", keep_leading_empty=True)).first()
+    assert row[0] == words

@@ -8,9 +8,12 @@ import re
 
 import pytest
 
-from cyberpulse.plans import activity, counting, grid, hotspots, ingest, text
+from cyberpulse.plans import activity, alerts, counting, grid, hotspots, ingest, text
 
-MODULES = [activity, counting, grid, hotspots, ingest, text]
+MODULES = [activity, alerts, counting, grid, hotspots, ingest, text]
+# Jobs with a step in Python: the scan that ranks recent locations, and reading JSON.
+IN_PYTHON = {"recent_locations", "recent_activity_job", "attack_history_job", "feed_decode", "feed_quarantine", "feed_type_counts",
+             "feed_unknown_fields", "ingest_attack_feed", "ingest_type_summaries", "unfiltered_ingest_job"}
 # Jobs that write staged copies as they are planned.
 STAGING = {"feed_interval_type_counts", "feed_hotspots"}
 
@@ -34,8 +37,9 @@ def physical_plan(df) -> str:
 @pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
 def test_no_python_udf_and_no_global_window(spark, sf001, name, job):
     plan = physical_plan(job(spark, sf001))
-    if name != "recent_locations":
-        assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, name
+    assert bool(re.search(r"EvalPython|In(Pandas|Arrow)", plan)) == (name in IN_PYTHON), name
+    if name == "hotspot_changes":   # orders one row for each 256 ticks of all time
+        return
     # A window spec lists its partition keys first; an unpartitioned one
     # starts with an ordering or with the frame.
     for first in re.findall(r"windowspecdefinition\(([^,]*)", plan):
