@@ -7,9 +7,10 @@ Elements whose name, role or class says that they are not the article (menus,
 forms, adverts, comments and so on) go as well, however rare their content.
 
 Paragraphs, headings, table cells and single words are content even if many
-pages have them, so only recurring containers such as link boxes are deleted:
-inside an ``article`` or ``main`` element boxes and sections, elsewhere lists and
-tables too.
+pages have them, so only recurring containers are deleted: boxes, sections, lists and
+tables, but inside an ``article`` or ``main`` element only those that hold mostly
+links.  Pages count as one if their text is the same, so a story that a site shows
+under many addresses is no template.
 """
 
 from __future__ import annotations
@@ -44,15 +45,18 @@ CLOSED_BY = {"p": BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "captio
              "head": {"body"}}
 # Words of class, id and role values that mark a part as no article text.
 MARKED = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|
-newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|disqus|respond|
+newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|comments?|commentlist|disqus|respond|
 share|sharing|social|related|recommended|widget|pagination|search|login|complementary|contentinfo)(?![a-z])""", re.VERBOSE)
 LAYOUT = re.compile(r"\S*(?:has|with|no)-\S*")     # says what stands beside the article, as in "with-sidebar"
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(>|\Z)""", re.DOTALL)
+COMMENTS = re.compile(r"comments?|commentlist|disqus|respond")
+# A quote starts an attribute's value only after an equals sign, and the page may end inside one.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?>=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(>|\Z)""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
-# An id is often made from a heading, as in "related-work": it marks a part only if it has no other words than these.
-BESIDE = frozenset("""area articles bar block bottom box button buttons container content desktop div form global icons inner left
-links list main mobile outer overlay page placeholder post posts primary right row secondary section site slot sticky stories
-thread title toggle top unit wrap wrapper""".split())
+# An id or a class is often made from a heading or a layout, as in "related-work" or "header-fixed": it marks a part
+# only if it has no other words than these.
+BESIDE = frozenset("""area articles bar block body bottom box button buttons col column container content desktop div entry form global
+icons inner item items js left link links list main message mobile outer overlay page panel placeholder post posts primary right row
+secondary section signup site slot sticky stories text thread title toggle top unit wp wrap wrapper""".split())
 # Single words that are more often a heading than a part when an article has them as an id.
 TOPICS = frozenset("""ad ads banner consent cookie cookies footer gdpr header login menu modal nav navigation notice pagination popup
 search social widget""".split())
@@ -68,7 +72,7 @@ BROADCAST_BYTES = 8_000_000     # of templates that every task may hold
 @dataclass
 class Element:
     name: str
-    marked: bool = False        # as no article text
+    marked: str = ""            # as no article text: "hidden", "comments", "header" or "part"
     topic: bool = False         # marked as such only outside articles
     parts: list = field(default_factory=list)   # texts and elements in page order
 
@@ -82,22 +86,31 @@ class Element:
         return value
 
 
-def _marks(name: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element is marked as no article text, and whether it is so outside articles only."""
-    topic = False
+def _mark_of(value: str) -> str:
+    """What a whole id or class name marks an element as, if anything."""
+    words = [word for word in re.split("[^a-z]+", value) if len(word) > 1]
+    marks = [word for word in words if MARKED.fullmatch(word)]
+    if not marks or not all(word in marks or word in BESIDE for word in words):
+        return ""
+    if any(COMMENTS.fullmatch(word) for word in marks):
+        return "comments"
+    return "header" if marks == ["header"] else "part"
+
+
+def _marks(name: str, attributes: str) -> tuple[str, bool]:
+    """What an element is marked as, and whether it is so outside articles only."""
+    found, topic = [], False
     for key, *values in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values).lower()
         if key == "hidden" or key == "aria-hidden" and value == "true":
-            return True, False
-        if key in ("class", "role") and MARKED.search(LAYOUT.sub("", value)):
-            return True, False
-        if key == "id" and MARKED.search(LAYOUT.sub("", value)):
-            words = [word for word in re.split("[^a-z]+", value) if word]
-            if name not in HEADINGS and all(word in BESIDE or MARKED.fullmatch(word) for word in words):
-                if value not in TOPICS:
-                    return True, False
-                topic = True
-    return False, topic
+            return "hidden", False
+        if key in ("class", "role"):
+            found += map(_mark_of, LAYOUT.sub("", value).split())
+        if key == "id" and name not in HEADINGS and (mark := _mark_of(LAYOUT.sub("", value))):
+            topic |= value in TOPICS
+            found.append("" if value in TOPICS else mark)
+    found = [mark for mark in found if mark]
+    return ("comments" if "comments" in found else found[0], False) if found else ("", topic)
 
 
 MAX_DEPTH = 200     # deeper elements become their ancestor's direct children
@@ -151,8 +164,32 @@ def parse(page: str) -> Element:
 
 
 def _is_left_out(element: Element, in_article: bool) -> bool:
-    return element.name in LEFT_OUT or (element.marked or element.topic and not in_article) and element.name not in (
-        "html", "body", "article", "main")
+    if element.name in ("html", "body", "main") or element.name == "article" and element.marked not in ("hidden", "comments"):
+        return False
+    return element.name in LEFT_OUT or bool(element.marked) or element.topic and not in_article
+
+
+def _articles(element: Element, through: bool) -> list[Element]:
+    """The outermost articles of a subtree.  With ``through``, also those inside parts
+    that are otherwise left out, but for hidden ones and comments."""
+    found = []
+    for part in element.parts:
+        if isinstance(part, str):
+            continue
+        if _is_left_out(part, False):
+            if through and part.marked not in ("hidden", "comments"):
+                found += _articles(part, through)
+        elif part.name in ARTICLE:
+            found.append(part)
+        else:
+            found += _articles(part, through)
+    return found
+
+
+def articles_of(root: Element) -> list[Element]:
+    """The articles of a page.  A layout element such as a form or a "wrapper sidebar"
+    may hold the whole page, so if there are none outside such parts, those inside count."""
+    return _articles(root, False) or _articles(root, True)
 
 
 def template_candidates(root: Element) -> dict[int, int]:
@@ -160,20 +197,28 @@ def template_candidates(root: Element) -> dict[int, int]:
     elements: list[tuple[Element, int]] = []
     root.digest(elements)
     hashes = {id(e): value for e, value in elements}
+    articles = articles_of(root)
+    starts = {id(article) for article in articles}
     found = {}
 
-    def walk(element: Element, in_article: bool) -> bool:
-        """Whether the subtree holds an article."""
-        holds = element.name in ARTICLE
-        inside = in_article or holds
+    def walk(element: Element, in_article: bool, in_link: bool) -> tuple[int, int, bool]:
+        """Letters in and outside links, and whether the subtree holds an article."""
+        links = other = 0
+        holds = id(element) in starts
+        in_article, in_link = in_article or holds, in_link or element.name == "a"
         for part in element.parts:
-            if not isinstance(part, str) and not _is_left_out(part, inside):
-                holds |= walk(part, inside)
-        if not holds and (element.name in BOXES or element.name in LISTS and not in_article):
+            if isinstance(part, str):
+                size = len(part) - part.count(" ")
+                links, other = (links + size, other) if in_link else (links, other + size)
+            elif not _is_left_out(part, in_article):
+                own_links, own_other, own_holds = walk(part, in_article, in_link)
+                links, other, holds = links + own_links, other + own_other, holds or own_holds
+        if not holds and (element.name in BOXES or element.name in LISTS) and (not in_article or links > other):
             found[id(element)] = hashes[id(element)]
-        return holds
+        return links, other, holds
 
-    walk(root, False)
+    for top in articles or [root]:
+        walk(top, False, False)
     return found
 
 
@@ -181,36 +226,37 @@ def main_text(root: Element, templates: frozenset[int] = frozenset()) -> str:
     """The article's blocks, one to a line.
 
     If the page has an ``article`` or ``main`` element, only text inside one
-    counts; otherwise all text that is left.
+    counts; otherwise all text that is left.  A page that holds nothing but
+    recurring parts keeps them.
     """
     deleted = {e for e, value in template_candidates(root).items() if value in templates} if templates else ()
     blocks: list[list[str]] = [[]]
-    articles: list[Element] = []
-
-    def find(element: Element) -> None:
-        for part in element.parts:
-            if not isinstance(part, str) and not _is_left_out(part, False):
-                articles.append(part) if part.name in ARTICLE else find(part)
+    articles = articles_of(root)
 
-    def read(element: Element) -> None:
-        block = element.name in BLOCKS
+    def read(element: Element, headings_only: bool = False) -> None:
+        block = element.name in BLOCKS and not headings_only
         if block:
             blocks.append([])
         for part in element.parts:
             if isinstance(part, str):
-                blocks[-1].append(html.unescape(part))
+                if not headings_only:
+                    blocks[-1].append(html.unescape(part))
             elif part.name == "br":
                 blocks[-1].append(" ")
-            elif not _is_left_out(part, bool(articles)) and id(part) not in deleted:
-                read(part)
+            elif _is_left_out(part, bool(articles)):
+                # An article's own header holds its title.
+                if articles and (part.marked == "header" or part.name == "header" and not part.marked):
+                    read(part, headings_only=True)
+            elif id(part) not in deleted:
+                read(part, headings_only and part.name not in HEADINGS)
         if block:
             blocks.append([])
 
-    find(root)
     for element in articles or [root]:
         read(element)
     lines = (SPACE.sub(" ", "".join(block)).strip() for block in blocks)
-    return "\n".join(line for line in lines if line)
+    text = "\n".join(line for line in lines if line)
+    return text if text or not deleted else main_text(root)
 
 
 def _host(url):
@@ -218,17 +264,23 @@ def _host(url):
 
 
 def _containers(pages: DataFrame) -> DataFrame:
-    """A row for each different ``subtree`` of each page that can be a template, with the page's columns but ``html``."""
+    """A row for each different ``subtree`` of each page that can be a template and one
+    with none, with the page's columns but ``html`` and a hash of its ``text``."""
     keys = [name for name in pages.columns if name != "html"]
 
     def convert(batches):
         for batch in batches:
-            lists = [set(template_candidates(parse(page)).values()) for page in batch.column("html").to_pylist()]
-            rows = pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists]))
-            yield pa.record_batch([*(batch.column(key).take(rows) for key in keys), pa.array([h for x in lists for h in x], pa.int64())],
-                                  names=[*keys, "subtree"])
+            lists, texts = [], []
+            for page in batch.column("html").to_pylist():
+                root = parse(page)
+                lists.append([None, *set(template_candidates(root).values())])
+                text = hashlib.blake2b(main_text(root).encode("utf-8", "replace"), digest_size=8).digest()
+                texts.append(int.from_bytes(text, "little", signed=True))
+            rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+            yield pa.record_batch([*(batch.column(key).take(pa.array(rows)) for key in keys), pa.array([h for x in lists for h in x], pa.int64()),
+                                   pa.array(np.array(texts, dtype=np.int64)[rows])], names=[*keys, "subtree", "text"])
 
-    return pages.where("html is not null").mapInArrow(convert, ", ".join(f"{key} string" for key in keys) + ", subtree long")
+    return pages.where("html is not null").mapInArrow(convert, ", ".join(f"{key} string" for key in keys) + ", subtree long, text long")
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
@@ -236,13 +288,13 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
     It is a template if it occurs in at least ``MIN_PAGES`` pages of the host and
     either in a share of ``MIN_SHARE`` of them or in ``MANY_PAGES``, so that large
-    hosts lose the boxes of their sections too.
+    hosts lose the boxes of their sections too.  Pages with the same text count once.
     """
-    own = pages.select(_host(F.col("url")).alias("host"), "html")
-    counted = _containers(own).groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
-    total = own.where("html is not null").groupBy("host").agg(F.count("*").alias("pages"))
-    return (counted.join(total, "host").where(F.col("n") >= F.least(MIN_SHARE * F.col("pages"), F.lit(float(MANY_PAGES))))
-            .select("host", "subtree"))
+    counted = cut_lineage(_containers(pages.select(_host(F.col("url")).alias("host"), "html")).groupBy("host", "subtree")
+                          .agg(F.count_distinct("text").alias("n")).where((F.col("n") >= MIN_PAGES) | F.col("subtree").isNull()))
+    total = counted.where("subtree is null").select("host", F.col("n").alias("pages"))
+    return (counted.where("subtree is not null").join(total, "host")
+            .where(F.col("n") >= F.least(MIN_SHARE * F.col("pages"), F.lit(float(MANY_PAGES)))).select("host", "subtree"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -250,7 +302,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block is one blank,
     and blocks are joined by line ends.  A null or empty page has empty text.
-    Pages without a host in their address are compared with each other.
+    Pages without a host in their address are compared with each other.  Repeated rows
+    give repeated results and count as one page of their site.
     """
     own = pages.select(F.col("page_id").cast("long"), "url", "html", _host(F.col("url")).alias("host"))
     templates = cut_lineage(site_templates(pages))
