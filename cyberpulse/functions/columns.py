@@ -71,6 +71,16 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _STRING_ARRAY = rf"^\s*\[\s*(?:{_STRING}\s*+(?:,\s*+{_STRING}\s*+)*+)?\]\s*$"
 
 
+_STRINGS_AND_NULLS = rf"^\s*\[\s*(?:(?:{_STRING}|null)\s*+(?:,\s*+(?:{_STRING}|null)\s*+)*+)?\]\s*$"
+
+
+def address_list(text: Column | str) -> Column:
+    """The addresses that a field names: the elements of a JSON array of strings and
+    nulls, else the whole text."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(_STRINGS_AND_NULLS), F.from_json(text, "array<string>")).otherwise(F.array(text))
+
+
 def clean_country(c: Column | str) -> Column:
     """Country text: array elements joined by ``", "``, then ``[ ] "`` removed.
 

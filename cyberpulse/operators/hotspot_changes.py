@@ -58,3 +58,34 @@ def hotspot_revisions(counts: DataFrame, box: Box = NYC_BOX) -> DataFrame:
     return (hot.join(earlier, ["tick", "version", *CELL], "full").withColumn("change", change)
             .where(F.col("change").isNotNull())
             .select(F.col("version").alias("published_at"), "tick", *CELL, "change", "gscore"))
+
+
+def score_trends(hot: DataFrame, ticks: DataFrame) -> DataFrame:
+    """``cell, hot_days, trend, z``: the Mann-Kendall statistic of every cell's scores.
+
+    ``hot`` holds ``tick, cell, g`` and a tick of ``ticks`` without a row counts as 0.
+    ``trend`` is the number of pairs of ticks whose later score is greater minus those
+    whose later one is smaller, and ``z`` its normal score with ties allowed for.  Only
+    the positive scores of a cell are compared with each other; pairs with the zeros
+    between them follow from the number of each before and after.
+    """
+    days = ticks.distinct().agg(F.array_sort(F.collect_list("tick")).alias("all")).select(     # one for each day
+        F.size("all").cast("long").alias("n"), F.posexplode("all").alias("day", "tick"))
+    own = (hot.join(F.broadcast(days), "tick").groupBy(*CELL)
+           .agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("hot_days"),
+                F.array_sort(F.collect_list(F.when(F.col("g") > 0, F.struct("day", "g")))).alias("p")))
+    n = F.col("n")
+    held = F.size("p").cast("long")
+    # With ``i`` positive scores before it, a score has ``day - i`` zeros before and the other zeros after it.
+    against_zeros = F.aggregate(F.transform("p", lambda s, i: 2 * (s["day"] - i) - (n - held)), F.lit(0).cast("long"), lambda a, x: a + x)
+    with_earlier = F.aggregate(F.transform("p", lambda s, i: F.aggregate(
+        F.slice("p", F.lit(1), i), F.lit(0).cast("long"), lambda a, x: a + F.signum(s["g"] - x["g"]).cast("long"))), F.lit(0).cast("long"), lambda a, x: a + x)
+    t = F.col("t")
+    ties = hot.where("g > 0").groupBy(*CELL, "g").agg(F.count(F.lit(1)).alias("t")).groupBy(*CELL).agg(
+        F.sum(t * (t - 1) * (2 * t + 5)).alias("ties"))
+    zeros = n - held
+    variance = (n * (n - 1) * (2 * n + 5) - F.coalesce("ties", F.lit(0)) - zeros * (zeros - 1) * (2 * zeros + 5)) / 18
+    trend = F.col("trend")
+    return (own.join(ties, CELL, "left").withColumn("trend", against_zeros + with_earlier).withColumn("variance", variance)
+            .select(*CELL, "hot_days", "trend", F.when(trend == 0, F.lit(0.0)).otherwise(
+                (trend - F.signum(trend.cast("double"))) / F.sqrt("variance")).alias("z")))

@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyberpulse.functions.columns import interval_end
+from cyberpulse.functions.columns import address_list, interval_end
 from cyberpulse.operators.filters import drop_protocol_noise
+from cyberpulse.operators.graphs import connected_components
 from cyberpulse.operators.hotspot_changes import changes_between_ticks
 from cyberpulse.operators.ticks import bucket_of
 from cyberpulse.plans.counting import hourly_type_counts
 from cyberpulse.plans.hotspots import TICK, cell_counts, positive_hotspots
 from cyberpulse.plans.sql import NOISE_FREE, as_ts, tick_us
+from cyberpulse.session import cut_lineage
 from cyberpulse.sources.tables import attack_events
 
 BASELINE_HOURS = 24
@@ -95,6 +97,28 @@ def attacker_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct(target).alias("targets")))
 
 
+def ddos_botnets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's botnets: the addresses that take part in the same DDOS attacks,
+    directly or through others, so that a botnet can be blocked as one."""
+    addresses = F.array_distinct(F.filter(address_list("ddos_origin"), lambda a: a != ""))   # null ones go too
+    attacks = cut_lineage(
+        attack_events(spark, data_dir).where("attack_type = 'DDOS'").groupBy("event_id")
+        .agg(F.first(F.struct("event_ts", "ddos_origin")).alias("r"))
+        .select(F.to_date("r.event_ts").alias("day"), F.col("r.ddos_origin").alias("ddos_origin"))
+        .select("day", addresses.alias("addresses")).where(F.size("addresses") > 0)
+        .select("day", "addresses", F.array_min("addresses").alias("least")))
+    member = F.struct("day", "address")
+    named = attacks.select("day", "least", F.explode("addresses").alias("address"))
+    groups = connected_components(named.select(F.struct("day", F.col("least").alias("address")).alias("a"), member.alias("b")))
+    members = (named.select(member.alias("node")).distinct().join(groups, "node", "left")
+               .select("node.*", F.coalesce("component.address", "node.address").alias("botnet")))
+    members = cut_lineage(members)
+    sizes = members.groupBy("day", "botnet").agg(F.count(F.lit(1)).alias("addresses"))
+    counts = (attacks.groupBy("day", F.col("least").alias("address")).agg(F.count(F.lit(1)).alias("n"))
+              .join(members, ["day", "address"]).groupBy("day", "botnet").agg(F.sum("n").alias("attacks")))
+    return members.join(sizes, ["day", "botnet"]).join(counts, ["day", "botnet"]).select("day", "address", "botnet", "addresses", "attacks")
+
+
 # ------------------------------------------------------------------ reference SQL
 
 ATTACKER_IP_TICK_SHARE_SQL = f"""
@@ -125,3 +149,19 @@ SELECT attacker_ip, min(event_ts) AS session_start, max(event_ts) AS session_end
        count(DISTINCT (lat, lon)) AS targets
 FROM s GROUP BY attacker_ip, session
 """
+
+_STRINGS_AND_NULLS = r'''^\s*\[\s*(("([^"\\]|\\.)*"|null)\s*(,\s*("([^"\\]|\\.)*"|null)\s*)*)?\]\s*$'''
+
+DDOS_BOTNETS_SQL = f"""
+WITH RECURSIVE a AS (
+    SELECT DISTINCT event_id, CAST(event_ts AS DATE) AS day,
+           CASE WHEN regexp_matches(ddos_origin, '{_STRINGS_AND_NULLS}') THEN CAST(from_json(ddos_origin, '["VARCHAR"]') AS VARCHAR[])
+                ELSE [ddos_origin] END AS l
+    FROM attack_events WHERE attack_type = 'DDOS'),
+m AS (SELECT DISTINCT event_id, day, address FROM (SELECT event_id, day, unnest(l) AS address FROM a) WHERE address <> ''),
+e AS (SELECT DISTINCT x.day, x.address AS p, y.address AS q FROM m x JOIN m y USING (event_id, day)),
+r AS (SELECT day, p, q FROM e UNION SELECT r.day, r.p, e.q FROM r JOIN e ON e.day = r.day AND e.p = r.q),
+b AS (SELECT day, p AS address, min(q) AS botnet, count(*) AS addresses FROM r GROUP BY ALL),
+n AS (SELECT day, botnet, count(DISTINCT event_id) AS attacks FROM b JOIN m USING (day, address) GROUP BY ALL)
+SELECT day, address, botnet, addresses, attacks FROM b JOIN n USING (day, botnet)
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cyberpulse.functions.columns import interval_end
 from cyberpulse.operators import spatial as G
 from cyberpulse.operators.filters import drop_protocol_noise
-from cyberpulse.operators.hotspot_changes import hotspot_revisions, published_counts
+from cyberpulse.operators.hotspot_changes import hotspot_revisions, published_counts, score_trends
 from cyberpulse.operators.ticks import interval_counts
 from cyberpulse.plans.ingest import DECODED_FEED_CTE, staged_feed_records
 from cyberpulse.plans.sql import IN_BOX, NOISE_FREE, as_ts, cell, tick_us
@@ -116,6 +116,14 @@ def daily_hotspot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(was & now, "kept").when(now, "added").otherwise("withdrawn").alias("change")))
 
 
+def hotspot_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hot spots are heating up or cooling down, by the Mann-Kendall trend of
+    their daily scores; a day on which a cell is no hot spot counts as 0."""
+    counts = cut_lineage(_counts(spark, data_dir, "1 day"))
+    hot = G.getis_ord(counts, NYC_BOX, positive_only=True).select("tick", "cell_lat", "cell_lon", F.round("gscore", 6).alias("g"))
+    return score_trends(cut_lineage(hot), counts.select("tick").distinct())
+
+
 def world_daily_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which places anywhere in the world were attack hot spots on each day.
 
@@ -449,3 +457,17 @@ SELECT {as_ts('t')} AS tick, cell_lat, cell_lon, CAST(own AS BIGINT) AS attacks,
        (l - s1 / n * w) / (sqrt(s2 / n - (s1 / n) * (s1 / n)) * sqrt((n * w - w * w) / (n - 1))) AS gscore
 FROM l JOIN w USING (cell_lat, cell_lon) JOIN m USING (t), size WHERE n * l > w * s1
 """
+
+HOTSPOT_TRENDS_SQL = f"""
+WITH hot AS (SELECT tick, cell_lat, cell_lon, round(gscore, 6) AS g FROM ({DAILY_HOTSPOTS_SQL})),
+days AS (SELECT tick FROM (WITH {_base(86_400_000_000)} SELECT DISTINCT {as_ts('t')} AS tick FROM cc)),
+cells AS (SELECT cell_lat, cell_lon, count(*) AS hot_days FROM hot GROUP BY ALL),
+s AS (SELECT tick, cell_lat, cell_lon, coalesce(g, 0) AS g FROM days CROSS JOIN cells LEFT JOIN hot USING (tick, cell_lat, cell_lon)),
+t AS (SELECT cell_lat, cell_lon, sum(t * (t - 1) * (2 * t + 5)) AS ties
+      FROM (SELECT cell_lat, cell_lon, g, count(*) AS t FROM s GROUP BY ALL) GROUP BY ALL),
+p AS (SELECT cell_lat, cell_lon, coalesce(sum(sign(y.g - x.g)), 0) AS trend
+      FROM s x JOIN s y USING (cell_lat, cell_lon) WHERE y.tick > x.tick GROUP BY ALL)
+SELECT cell_lat, cell_lon, hot_days, CAST(coalesce(trend, 0) AS BIGINT) AS trend,
+       CASE WHEN coalesce(trend, 0) = 0 THEN 0 ELSE (trend - sign(trend)) / sqrt((n * (n - 1) * (2 * n + 5) - ties) / 18) END AS z
+FROM cells JOIN t USING (cell_lat, cell_lon) LEFT JOIN p USING (cell_lat, cell_lon), (SELECT count(*) AS n FROM days)
+"""

@@ -256,6 +256,15 @@ def start_cumulative_type_counts(records: DataFrame, out: str, state: str, check
                               every=every, lateness=lateness, trigger=trigger)[0]
 
 
+def start_cumulative_cell_counts(records: DataFrame, out: str, state: str, checkpoint: str, *, every: str = "10 seconds",
+                                 ts: str = "event_ts", lateness: str, box: Box = NYC_BOX,
+                                 trigger: dict | None = None) -> StreamingQuery:
+    """All-time count of every box cell attacked so far at each tick, keyed by its label."""
+    rows = G.box_attacks(drop_protocol_noise(records), box).select(ts, "coords", F.lit(1).alias("one"))
+    return start_running_sums(rows, "coords", ts, "one", out, state, checkpoint,
+                              every=every, lateness=lateness, trigger=trigger)[0]
+
+
 SEEN_SCHEMA = "attack_type string, first_tick timestamp"
 
 

@@ -13,7 +13,9 @@ CASES = [
     (alerts.attacker_ip_tick_share, alerts.ATTACKER_IP_TICK_SHARE_SQL),
     (alerts.attack_surge_alerts, alerts.ATTACK_SURGE_ALERTS_SQL),
     (alerts.attacker_sessions, alerts.ATTACKER_SESSIONS_SQL),
+    (alerts.ddos_botnets, alerts.DDOS_BOTNETS_SQL),
     (ingest.attack_history_job, ingest.ATTACK_HISTORY_JOB_SQL),
+    (ingest.feed_reconciliation, ingest.FEED_RECONCILIATION_SQL),
 ]
 
 
@@ -68,3 +70,21 @@ def test_surges_of_large_steady_counts_have_no_spread(spark, tmp_path, monkeypat
     hours = [(_at(3600 * h), "MALWARE", steady + (5 if h == 30 else 0)) for h in range(1, 32)]
     monkeypatch.setattr(alerts, "hourly_type_counts", lambda *_: spark.createDataFrame(hours, "tick timestamp, attack_type string, count long"))
     assert [tuple(r)[2:] for r in alerts.attack_surge_alerts(spark, "").collect()] == [(steady + 5, float(steady), 0.0)]
+
+
+def test_botnets_join_over_chains_and_days_stay_apart(spark, tmp_path):
+    # Made-up attacks: (event, day, named addresses).
+    rows = [(1, 0, '["b","c"]'), (1, 0, '["b","c"]'), (2, 0, '["c", "d", null]'), (3, 0, "d"), (4, 0, "z"), (5, 1, '["d","e"]'),
+            (6, 0, None), (7, 0, ""), (8, 0, "[]"), (9, 0, "[1]")]
+    spark.createDataFrame([(i, _at(86400 * d), "DDOS", text) for i, d, text in rows],
+                          "event_id long, event_ts timestamp, attack_type string, ddos_origin string").write.parquet(f"{tmp_path}/attack_events.parquet")
+    got = {(r.day.day, r.address): tuple(r)[2:] for r in alerts.ddos_botnets(spark, str(tmp_path)).collect()}
+    assert got == {(3, "b"): ("b", 3, 3), (3, "c"): ("b", 3, 3), (3, "d"): ("b", 3, 3), (3, "z"): ("z", 1, 1), (3, "[1]"): ("[1]", 1, 1),
+                   (4, "d"): ("d", 2, 1), (4, "e"): ("d", 2, 1)}
+
+
+def test_missing_offsets_across_stretches(spark):
+    from cyberpulse.sources.feed import skipped_offsets
+    rows = [(0, o) for o in (3, 4, 9, 10, 25, 41)] + [(1, 7)]
+    got = {tuple(r)[:2]: r.skipped for r in skipped_offsets(spark.createDataFrame(rows, "msg_partition int, msg_offset long"), 10).collect()}
+    assert got == {(0, 3): 0, (0, 4): 0, (0, 9): 4, (0, 10): 0, (0, 25): 14, (0, 41): 15, (1, 7): 0}

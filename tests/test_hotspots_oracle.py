@@ -26,6 +26,8 @@ CASES = [
     (H.hotspot_revisions_job, H.HOTSPOT_REVISIONS_JOB_SQL, "odd"),
     (H.world_daily_hotspots, H.WORLD_DAILY_HOTSPOTS_SQL, "sf01"),
     (H.world_daily_hotspots, H.WORLD_DAILY_HOTSPOTS_SQL, "odd"),
+    (H.hotspot_trends, H.HOTSPOT_TRENDS_SQL, "sf01"),
+    (H.hotspot_trends, H.HOTSPOT_TRENDS_SQL, "odd"),
     (H.fed_cell_hotspots, H.FED_CELL_HOTSPOTS_SQL, "sf01"),
     (H.hotspot_job, H.HOTSPOT_JOB_SQL, "sf01"),
     (H.getis_ord_scores, H.GETIS_ORD_SCORES_SQL, "sf001"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cyberpulse.plans import activity, alerts, counting, hotspots
 from cyberpulse.sources.tables import table_path
-from cyberpulse.streaming import jobs, live
+from cyberpulse.streaming import changelogs, jobs, live
 from tests.oracle import normalize
 from tests.streams import folder_of, land, split_table
 
@@ -115,3 +115,34 @@ def test_changelog_snapshots_are_corrected_by_late_updates(spark, odd, late_firs
     got = live.snapshot_table(spark, out).read().select(
         "snapshot_batch", F.col("key").alias("count_key"), "count", F.col("output_batch").alias("batch_id"))
     assert normalize(got.toPandas()) == normalize(want.toPandas())
+
+
+def test_cumulative_cell_counts(spark, sf001):
+    from cyberpulse.streaming import carried
+    out, state, checkpoint = folders(3)
+    in_two_runs(spark, sf001, "event_ts", lambda e: carried.start_cumulative_cell_counts(e, out, state, checkpoint, lateness="0 seconds"))
+    want = hotspots.cumulative_cell_counts(spark, sf001).select(
+        "tick", F.concat_ws("##", "cell_lat", "cell_lon").alias("key"), F.col("count").alias("total"))
+    assert_closed_ticks_equal(spark.read.parquet(out), want)
+
+
+def test_counts_are_read_back_from_the_snapshot_on(spark):
+    log, snapshots = folders(2)
+
+    def publish(batch_id, *pairs):
+        spark.createDataFrame(pairs, "key string, count long").write.parquet(f"{log}/batch_id={batch_id}")
+
+    def current():
+        return sorted(map(tuple, changelogs.read_current_counts(spark, log, snapshots).collect()))
+
+    publish(0, ("a", 1), ("b", 1), ("c", 1))
+    publish(1, ("a", 2), ("b", None))
+    assert current() == [("a", 2, 1), ("c", 1, 0)]
+    changelogs.take_snapshot(spark, log, snapshots)
+    # Batches that a snapshot covers are no longer read.
+    spark.createDataFrame([("a", 99)], "key string, count long").write.mode("append").parquet(f"{log}/batch_id=1")
+    publish(2, ("b", 5), ("c", None))
+    assert current() == [("a", 2, 1), ("b", 5, 2)]
+    changelogs.take_snapshot(spark, log, snapshots)
+    changelogs.take_snapshot(spark, log, snapshots)
+    assert current() == [("a", 2, 1), ("b", 5, 2)]
