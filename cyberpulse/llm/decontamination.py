@@ -13,12 +13,14 @@ as one blank, so that layout and punctuation don't use up edits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyberpulse.llm.common import keep_where
+from cyberpulse.llm.common import cut_lineage, keep_where
 
 Q = 8                       # one q-gram fills a 64-bit number
 EDIT_SHARE = 0.1
@@ -27,6 +29,7 @@ BLOCK_CHARS = 4_000_000     # characters of benchmark text, windows included, th
 SLOT_BITS = 22
 STEP = 1 << 20              # document bytes looked up at a time
 BAND_BITS, ITEM_BITS = 30, 20
+PART = 1 << 15              # bytes of a text compared at once; parts overlap by more than the longest item
 
 
 def _blanks() -> np.ndarray:
@@ -104,6 +107,9 @@ class BenchmarkIndex:
         self.owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
         self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order]
         self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
+        # The narrowest band of the items that hold a q-gram.
+        self.width = np.minimum.reduceat(self.edits[self.owner] + 1, self.first) if len(every) else self.first
+        self.reach = int((size + 4 * (self.edits + 1)).max(initial=0))
         self.seen = np.zeros(1 << SLOT_BITS, dtype=bool)
         self.seen[_slots(self.grams)] = True
 
@@ -125,17 +131,46 @@ class BenchmarkIndex:
         result: list[dict[int, int]] = [{} for _ in texts]
         if not self.items:
             return result
-        raws = [plain(text) for text in texts]
+        step, parts, owners = max(PART, 3 * self.reach), [], []
+        for i, text in enumerate(texts):
+            raw = plain(text)
+            for at in range(0, max(1, len(raw) - self.reach), step):
+                parts.append(raw[at:at + step + self.reach])
+                owners.append(i)
+        # A few parts at a time, so that memory doesn't grow with the texts.
+        first, size = 0, 0
+        for last, part in enumerate(parts, 1):
+            size += len(part)
+            if size >= 2 * step or last == len(parts):
+                for i, found in zip(owners[first:last], self._matches(parts[first:last])):
+                    for item_id, edits in found.items():
+                        result[i][item_id] = min(edits, result[i].get(item_id, edits))
+                first, size = last, 0
+        return result
+
+    def _matches(self, raws: list[np.ndarray]) -> list[dict[int, int]]:
+        result: list[dict[int, int]] = [{} for _ in raws]
         start = np.concatenate(([0], np.cumsum([len(raw) + 1 for raw in raws])))
         joined = np.concatenate([part for raw in raws for part in (raw, np.zeros(1, np.uint8))])
         at, which = self._shared(joined)
+        text = np.searchsorted(start, at, side="right") - 1
+        # A text may repeat a q-gram many times over.  Where the repeats are closer than a band is wide, they fill all
+        # bands between the first and the last, so only these two are kept.
+        order = np.lexsort((at, which))
+        at, which, text = at[order], which[order], text[order]
+        opens = np.ones(len(at), dtype=bool)
+        opens[1:] = (which[1:] != which[:-1]) | (text[1:] != text[:-1]) | (at[1:] - at[:-1] > self.width[which[1:]])
+        closes = np.append(opens[1:], True)[:len(at)]
+        run_end, at, which, text = (at - start[text])[closes], (at - start[text])[opens], which[opens], text[opens]
         copies = self.count[which]
         entry = np.repeat(self.first[which] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-        owner, at = self.owner[entry], np.repeat(at, copies)
-        text = np.searchsorted(start, at, side="right") - 1
-        diagonal = at - start[text] - self.place[entry]
+        owner, text = self.owner[entry], np.repeat(text, copies)
         # A match with e edits drifts over at most e + 1 diagonals, which two neighbouring bands of that width hold.
-        band = diagonal // (self.edits[owner] + 1) + (1 << (BAND_BITS - 1))
+        width = self.edits[owner] + 1
+        band = (np.repeat(at, copies) - self.place[entry]) // width
+        bands = (np.repeat(run_end, copies) - self.place[entry]) // width - band + 1
+        band = np.repeat(band - np.cumsum(bands) + bands, bands) + np.arange(bands.sum()) + (1 << (BAND_BITS - 1))
+        owner, text, entry = (np.repeat(x, bands) for x in (owner, text, entry))
         cell = (text << (BAND_BITS + ITEM_BITS)) | (owner << BAND_BITS) | band
         cells, shared = np.unique(cell, return_counts=True)
         shared[:-1] += np.where(cells[1:] == cells[:-1] + 1, shared[1:], 0)
@@ -148,15 +183,18 @@ class BenchmarkIndex:
                 inside = dense[rank] == cell - beside
                 places.append((rank[inside] << BAND_BITS) | self.place[entry[inside]])
             shared = np.bincount(np.unique(np.concatenate(places)) >> BAND_BITS, minlength=len(dense))
+            known: dict[tuple[int, bytes], int | None] = {}
             for found in dense[shared >= self.least[self._item(dense)]].tolist():
-                self._verify(found, raws, result)
+                self._verify(found, raws, result, known)
         return result
 
     @staticmethod
     def _item(cell):
         return (cell >> BAND_BITS) & ((1 << ITEM_BITS) - 1)
 
-    def _verify(self, cell: int, raws: list[np.ndarray], result: list[dict[int, int]]) -> None:
+    def _verify(self, cell: int, raws: list[np.ndarray], result: list[dict[int, int]],
+                known: dict[tuple[int, bytes], int | None]) -> None:
+        """Align the item of a band, unless ``known`` has the same part of a text already."""
         text = cell >> (BAND_BITS + ITEM_BITS)
         item = self._item(cell)
         edits = int(self.edits[item])
@@ -165,7 +203,10 @@ class BenchmarkIndex:
         if best == 0:
             return
         region = raws[text][max(0, first - edits - 1):max(0, first + 2 * (edits + 1) + len(self.items[item]) + edits)]
-        found = aligned_edits(self.items[item], region, edits)
+        place = item, region.tobytes()
+        if place not in known:
+            known[place] = aligned_edits(self.items[item], region, edits)
+        found = known[place]
         if found is not None and (best is None or found < best):
             result[text][self.ids[item]] = found
 
@@ -193,13 +234,15 @@ def _by_item(hits: dict[tuple[int, bool], int]) -> dict[int, int]:
     return found
 
 
-def _blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
-    """The benchmark in blocks of bounded size, each small enough for one task."""
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], bool]]:
+    """The benchmark in blocks of bounded size, each small enough for one task, and
+    whether it is the only one.  The driver reads a block when it is asked for."""
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + 3 * total // BLOCK_CHARS     # windows hold every character about twice more
     place = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    return [[tuple(r) for r in items.where(place == b).collect()] for b in range(blocks)]
+    for b in range(blocks):
+        yield [tuple(r) for r in items.where(place == b).collect()], blocks == 1
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -214,7 +257,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = None
-    for items in _blocks(benchmark):
+    for items, alone in _blocks(benchmark):
         def convert(batches, items=items):
             index = BenchmarkIndex(with_windows(items))
             for batch in batches:
@@ -227,16 +270,17 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                           names=["doc_id", "item_id", "edits"])
 
         part = docs.mapInArrow(convert, "doc_id long, item_id long, edits long")
+        part = part if alone else cut_lineage(part)     # lets go of the block
         found = part if found is None else found.union(part)
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows in which a benchmark item or a long part of one occurs."""
-    for items in _blocks(benchmark):
+    for items, alone in _blocks(benchmark):
         def keep(items=items):
             index = BenchmarkIndex(with_windows(items))
             return lambda texts: [not hits for i in range(0, len(texts), 256) for hits in index.matches(texts[i:i + 256])]
 
-        docs = keep_where(docs, keep)
+        docs = keep_where(docs, keep) if alone else cut_lineage(keep_where(docs, keep))
     return docs

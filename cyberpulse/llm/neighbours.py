@@ -67,12 +67,13 @@ class PrefixForest:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """Rows with an id and a finite vector other than zero."""
+    """One row for each id that has a finite vector other than zero."""
     largest = F.lit(1.7976931348623157e308)
     return (vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
             .where("vec_id is not null and size(embedding) > 0")
             .where(F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) <= largest)))
-            .where(F.exists("embedding", lambda x: x != 0)))
+            .where(F.exists("embedding", lambda x: x != 0))
+            .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float = SHARE) -> DataFrame:
@@ -82,7 +83,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, share: float =
     1), ``vec_id`` and ``score``, the Euclidean distance; ties go to the smaller
     ``vec_id``.  A query never finds its own id.  Vectors that are null, zero or
     hold null or non-finite numbers take no part, and only vectors of equal
-    length are compared.
+    length are compared.  Repeated ids count once, with the smallest of their vectors.
     """
     known, asked = _usable(vectors), _usable(queries)
     blocks = max(1, -(-known.count() // BLOCK_ROWS))

@@ -9,6 +9,7 @@ in all documents and different values never collide.
 
 from __future__ import annotations
 
+import bisect
 import datetime
 import hashlib
 import re
@@ -110,8 +111,12 @@ class Pseudonymizer:
             except ValueError:
                 continue
             if FIRST_DAY <= day <= LAST_DAY:
-                moved = self.permute("date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)
-                return datetime.date.fromordinal(FIRST_DAY + moved).strftime(form)
+                while True:
+                    day = FIRST_DAY + self.permute("date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)
+                    moved = datetime.date.fromordinal(day)
+                    # Dates with the day first before a slash stay those that can't be read month first.
+                    if form != "%d/%m/%Y" or moved.day > 12:
+                        return moved.strftime(form)
         return None
 
     def _iban(self, value: str) -> str | None:
@@ -163,7 +168,7 @@ class Pseudonymizer:
         """(kind, start, end, replacement) of every personal value, in order."""
         if not text or not re.search("[0-9@]", text):
             return []
-        found: list[tuple[str, int, int, str]] = []
+        found: list[tuple[str, int, int, str]] = []     # by start, none overlaps another
         for kind, pattern in self.patterns.items():
             if kind == "email" and "@" not in text:
                 continue
@@ -172,17 +177,18 @@ class Pseudonymizer:
                 start, at = match.span()
                 ends, again = self._ends(kind, match, again), False
                 for end in ends:
-                    if not any(a < end and start < b for _, a, b, _ in found):
+                    place = bisect.bisect_left(found, end, key=lambda e: e[1])     # after the last one that starts before the end
+                    if not place or found[place - 1][2] <= start:
                         new = self.pseudonym(kind, text[start:end])
                         if new is not None:
-                            found.append((kind, start, end, new))
+                            found.insert(place, (kind, start, end, new))
                             at = end
                             break
                 else:
                     # A number or word in front may have been read as the value's first group.
                     if kind in SHORTEST and " " in match[0]:
                         at, again = start + match[0].index(" ") + 1, True
-        return sorted(found, key=lambda e: e[1])
+        return found
 
 
 def replace(text: str | None, edits) -> str | None:

@@ -11,6 +11,8 @@ and prose are mostly predicted, random keys are not.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 
 import pyarrow as pa
@@ -83,6 +85,8 @@ class SecretScanner:
         """Strings in sensitive surroundings and outside the known spans, each as the spans of its parts."""
         key_starts = {m.end() for m in KEY_START.finditer(text)} if "-----BEGIN" in text else ()
         found: list[list[tuple[int, int]]] = []
+        known = sorted((start, end) for _, start, end in known)
+        furthest = list(itertools.accumulate((end for _, end in known), max))
         before = None       # end of the last string, if it was in sensitive surroundings
         joined = False      # whether that string is the last one in ``found``
         for m in CANDIDATE.finditer(text):
@@ -92,7 +96,8 @@ class SecretScanner:
                 before = None
                 continue
             before = end
-            if any(a < end and start < b for _, a, b in known):
+            earlier = bisect.bisect_left(known, (end,))
+            if earlier and furthest[earlier - 1] > start:
                 joined = False
                 continue
             if follows and joined:

@@ -19,8 +19,11 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
+from cyberpulse.llm.pseudonyms import replace
+
 LEAF = 48           # pre-tokens in a leaf of a new tree
 LOOKAHEAD = 4       # characters after its start that the split of a pre-token may depend on
+STRETCH = 512       # characters after an edit that are looked at first
 PIECES_KEPT = 500_000
 # How the byte-level vocabulary splits text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,11 +90,11 @@ class TokenTree:
                 node += 1
         return node - self.leaves, start
 
-    def edit(self, old_length: int, start: int, end: int, text: str, added: int, counter: PieceCounter) -> int:
+    def edit(self, old_length: int, start: int, end: int, added: int, read, counter: PieceCounter) -> int:
         """Bring the sums up to date after ``start`` to ``end`` became ``added`` characters.
 
-        ``text`` is the text after the edit.  Returns how many of its
-        characters were encoded.
+        ``read(a, b)`` gives the characters ``a`` to ``b`` of the text after the edit.
+        Returns how many of them were encoded.
         """
         first, begin = self.find(max(0, start - LOOKAHEAD))
         shift = added - (end - start)
@@ -99,16 +102,28 @@ class TokenTree:
         if after < end:     # the leaf holding the edit's end is touched
             after += int(self.sums[0, self.leaves + last])
             last += 1
-        pieces, at = [], begin
+        pieces, at, new_length, stretch = [], begin, old_length + shift, end - begin + added + STRETCH
         # Go on until a pre-token starts where an untouched leaf does.
-        for match in counter.pattern.finditer(text, begin):
-            while last < self.leaves and after + shift < match.start():
-                after += int(self.sums[0, self.leaves + last])
-                last += 1
-            if match.start() == after + shift and last < self.leaves and last > first:
+        while at < new_length:
+            text = read(at, at + stretch)
+            stop, offset = len(text) - 2 * (at + stretch < new_length), at
+            for match in counter.pattern.finditer(text):
+                place = offset + match.start()
+                while last < self.leaves and after + shift < place:
+                    after += int(self.sums[0, self.leaves + last])
+                    last += 1
+                if place == after + shift and self.leaves > last > first:
+                    break
+                if match.end() > stop:      # it may go on behind the stretch
+                    place = -1
+                    break
+                pieces.append(match[0])
+                at = offset + match.end()
+            else:
+                continue
+            if place >= 0:
                 break
-            pieces.append(match[0])
-            at = match.end()
+            stretch *= 2
         else:
             last = self.leaves
         used = slice(self.leaves + first, self.leaves + last)
@@ -158,11 +173,21 @@ def update_trees(edited: DataFrame, ranks: bytes) -> DataFrame:
         if original is None or tree is None:
             return None, None, None, None
         tree = TokenTree(np.array(tree, dtype=np.int64).reshape(2, -1))
-        before, encoded, text = tree.tokens, 0, original
-        for edit in reversed(edits or []):      # from the end, so that earlier places stay right
-            length = len(text)
-            text = text[:edit["start"]] + edit["new"] + text[edit["end"]:]
-            encoded += tree.edit(length, edit["start"], edit["end"], text, len(edit["new"]), counter)
+        before, encoded, length = tree.tokens, 0, len(original)
+        edits = edits or []
+        text = replace(original, [(None, e["start"], e["end"], e["new"]) for e in edits])
+        behind = len(text)      # where the part of the new text that is done so far starts
+        kept = length           # and the part of the original that it stands for
+        for edit in reversed(edits):      # from the end, so that earlier places stay right
+            start, end, new = edit["start"], edit["end"], edit["new"]
+            behind -= kept - end + len(new)
+            kept = start
+
+            def read(a, b, start=start, behind=behind):
+                return original[a:min(b, start)] + text[behind + max(0, a - start):max(behind, behind + b - start)]
+
+            encoded += tree.edit(length, start, end, len(new), read, counter)
+            length += len(new) - (end - start)
         return before, tree.tokens, encoded, tree.sums.ravel()
 
     def convert(batches):

@@ -133,6 +133,7 @@ def test_nearest_recall_ties_and_odd_vectors(spark, monkeypatch):
     data = rng.standard_normal((600, 16))
     data[50:70] = data[0]
     rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    rows += rows[:120]      # repeated rows change nothing
     odd = [(1000, None), (1001, [0.0] * 16), (1002, [float("nan")] * 16), (1003, [None] * 16), (1004, []), (1005, [1.0])]
     df = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     found = {}
