@@ -21,6 +21,7 @@ from cyberpulse.llm.common import connected_components, cut_lineage
 BITS = 64
 HASH_SEED = 42
 VOTE_ROWS = 1 << 16  # shingle hashes unpacked to bits at a time
+GROUP_ROWS = 1 << 12  # fingerprints compared with each other in one task
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -58,42 +59,82 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(convert, "doc_id long, bits long")
 
 
-def covering_masks(radius: int) -> list[int]:
-    """The masks of the covering family, as signed 64-bit numbers."""
-    codes = 2 ** (radius + 1) - 1
-    masks = []
-    for v in range(1, codes + 1):
-        mask = sum(1 << i for i in range(BITS) if ((i % codes + 1) & v).bit_count() % 2)
-        masks.append(mask - (1 << BITS) if mask >> (BITS - 1) else mask)
-    return masks
+def covering_masks(radius: int, within: int = 0) -> list[int]:
+    """The unsigned masks of the covering family over the positions that ``within`` drops.
+
+    Each keeps the positions of ``within`` and about half of the others.  Any two
+    fingerprints that agree in ``within`` and differ in up to ``radius`` bits agree
+    in at least one of the masks.
+    """
+    free = [i for i in range(BITS) if not within >> i & 1]
+    # Codes of one bit come first, so that every mask keeps at least one more position.
+    codes = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
+    return [within | sum(1 << i for n, i in enumerate(free) if (codes[n % len(codes)] & v).bit_count() % 2)
+            for v in range(1, len(codes) + 1)]
+
+
+def _split(rows: DataFrame, radius: int) -> DataFrame:
+    """Every fingerprint under each finer mask of its group, with the bits that the mask keeps."""
+    def convert(batches):
+        finer = {}
+        for batch in batches:
+            masks, bits, nodes = (column.to_numpy() for column in batch.columns)
+            for mask in np.unique(masks).tolist():
+                if mask not in finer:
+                    finer[mask] = np.array(covering_masks(radius, mask % (1 << BITS)), np.uint64).view(np.int64)
+                here, tables = masks == mask, finer[mask]
+                repeated = np.tile(bits[here], len(tables))
+                table = np.repeat(tables, here.sum())
+                yield pa.record_batch([pa.array(column) for column in (
+                    table, repeated & table, repeated, np.tile(nodes[here], len(tables)))],
+                    names=["mask", "key", "bits", "node"])
+
+    return rows.select("mask", "bits", "node").mapInArrow(convert, "mask long, key long, bits long, node long")
+
+
+def _join_group(bits: np.ndarray, nodes: np.ndarray, radius: int):
+    """(node, smallest node) for all that steps within ``radius`` connect in one group."""
+    order = np.argsort(nodes)
+    bits, nodes = bits[order], nodes[order]
+    while len(nodes) > 1:
+        first, ahead = nodes[0], [bits[0]]
+        bits, nodes = bits[1:], nodes[1:]
+        while ahead and len(nodes):
+            near = np.bitwise_count((bits ^ ahead.pop()).view(np.uint64)) <= radius
+            if near.any():
+                ahead += list(bits[near])
+                yield from ((node, first) for node in nodes[near].tolist())
+                bits, nodes = bits[~near], nodes[~near]
 
 
 def _links(nodes: DataFrame, radius: int) -> DataFrame:
     """Edges that connect exactly the distinct fingerprints within ``radius``.
 
-    The covering tables leave the fingerprints that share a masked value with
-    another one.  Those are compared through common midpoints: two
-    fingerprints are within ``radius`` bits if and only if some value lies
-    within half of it (rounded up on one side) of both, so each midpoint links
-    its fingerprints to its smallest, and no pairs are listed.
+    Fingerprints that agree in a covering table are a group, and each group is
+    compared in one task, which returns an edge for every fingerprint it
+    connects instead of all pairs.  Groups of more than ``GROUP_ROWS`` are first
+    split by covering tables over the bits in which they still differ.  Every
+    split halves those bits, and few bits allow few distinct fingerprints, so
+    all groups become small and no link is lost.
     """
-    keyed = nodes.select("bits", "node", F.posexplode(F.array(
-        *[F.col("bits").bitwiseAND(F.lit(m)) for m in covering_masks(radius)])).alias("tab", "key"))
-    shared = keyed.groupBy("tab", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    close = keyed.join(shared, ["tab", "key"]).select("bits", "node").distinct()
-
-    flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(BITS)])
-    if radius == 1:
-        # Distance 1: a fingerprint meets another's single flip at the other itself.
-        middle = close.select("node", F.lit(True).alias("own"), F.col("bits").alias("mid")).union(
-            close.select("node", F.lit(False), F.explode(F.transform(flips, lambda f: f.bitwiseXOR(F.col("bits"))))))
-        own = middle.where("own").select(F.col("node").alias("a"), "mid")
-        return own.join(middle.where("not own"), "mid").select("a", F.col("node").alias("b")).where("a > b")
-    middle = close.select("node", F.explode(F.transform(
-        flips, lambda f: f.bitwiseXOR(F.col("bits")))).alias("mid"))
-    # At most 65 distinct fingerprints lie within one bit of a midpoint.
-    met = middle.groupBy("mid").agg(F.min("node").alias("b"), F.collect_list("node").alias("all")).where("size(all) > 1")
-    return met.select(F.explode("all").alias("a"), "b").where("a > b").distinct()
+    def connect(batches):
+        for batch in batches:
+            edges = [edge for group in batch.column(0) for edge in _join_group(
+                *(group.values.field(i).to_numpy() for i in range(2)), radius)]
+            a, b = zip(*edges) if edges else ((), ())
+            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    rows, links = nodes.withColumn("mask", F.lit(0).cast("long")), None
+    while links is None or not rows.isEmpty():
+        split = _split(rows, radius)
+        sizes = split.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1")
+        met = cut_lineage(split.join(sizes, ["mask", "key"]))
+        found = (met.where(F.col("n") <= GROUP_ROWS).groupBy("mask", "key")
+                 .agg(F.collect_list(F.struct("bits", "node")).alias("all")).select("all")
+                 .mapInArrow(connect, "a long, b long"))
+        links = found if links is None else links.union(found)
+        rows = met.where(F.col("n") > GROUP_ROWS)
+    return links.distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -103,10 +144,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     digits) and ``component_id``, the smallest ``doc_id`` reachable.  Null and
     empty texts have fingerprint zero and are linked like any other; rows with
     a null ``doc_id`` are left out; repeated rows are returned as often as they
-    come.  ``max_bits`` is 1 or 2.
+    come.  There are ``2**(max_bits+1) - 1`` covering tables, so each further bit
+    doubles the work.
     """
-    if max_bits not in (1, 2):
-        raise ValueError("max_bits must be 1 or 2")
     prints = cut_lineage(fingerprints(docs.where("doc_id is not null"), shingle_words))
     nodes = cut_lineage(prints.groupBy("bits").agg(F.min("doc_id").alias("node")))
     groups = connected_components(_links(nodes, max_bits))

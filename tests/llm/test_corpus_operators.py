@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -26,28 +27,35 @@ def test_components(spark):
     assert common.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_masks_cover_every_pair_of_bits():
-    masks = simhash.covering_masks(2)
-    assert len(masks) == 7
-    assert all(any(not (m >> i & 1 or m >> j & 1) for m in masks) for i in range(64) for j in range(64))
+@pytest.mark.parametrize("radius", [1, 2, 3])
+def test_masks_cover_every_difference(radius):
+    for within in (0, 0xFFFF_0F0F_F0F0_FFFF):
+        masks = simhash.covering_masks(radius, within)
+        assert len(masks) == 2 ** (radius + 1) - 1
+        assert all(m & within == within and m != within for m in masks)
+        free = [1 << i for i in range(64) if not within >> i & 1]
+        assert all(any(not m & sum(bits) for m in masks) for bits in itertools.combinations(free, radius))
 
 
-def test_fingerprint_links_equal_brute_force(spark):
+@pytest.mark.parametrize("group_rows", [4096, 16])
+@pytest.mark.parametrize("radius", [1, 2, 3, 4])
+def test_fingerprint_links_equal_brute_force(spark, monkeypatch, radius, group_rows):
+    monkeypatch.setattr(simhash, "GROUP_ROWS", group_rows)
     rng = random.Random(2)
     nodes = [rng.getrandbits(64) for _ in range(20)]
     for _ in range(300):
-        nodes.append(rng.choice(nodes) ^ (1 << rng.randrange(64)) ^ rng.choice([0, 1 << rng.randrange(64), 1 << rng.randrange(64) | 1]))
+        changed = rng.sample(range(64), rng.randint(1, 5))
+        nodes.append(rng.choice(nodes[:60]) ^ sum(1 << i for i in changed))
     nodes = sorted(set(nodes))
     signed = [n - (1 << 64) if n >> 63 else n for n in nodes]
     df = spark.createDataFrame(list(zip(signed, range(len(nodes)))), "bits long, node long")
-    for radius in (1, 2):
-        low = list(range(len(nodes)))
-        pairs = [(i, j) for i in low for j in range(i) if (nodes[i] ^ nodes[j]).bit_count() <= radius]
-        for _ in range(30):
-            for i, j in pairs:
-                low[i] = low[j] = min(low[i], low[j])
-        got = {r.node: r.component for r in common.connected_components(simhash._links(df, radius)).collect()}
-        assert [got.get(i, i) for i in range(len(nodes))] == low
+    low = list(range(len(nodes)))
+    pairs = [(i, j) for i in low for j in range(i) if (nodes[i] ^ nodes[j]).bit_count() <= radius]
+    for _ in range(30):
+        for i, j in pairs:
+            low[i] = low[j] = min(low[i], low[j])
+    got = {r.node: r.component for r in common.connected_components(simhash._links(df, radius)).collect()}
+    assert [got.get(i, i) for i in range(len(nodes))] == low
 
 
 def test_near_duplicates_of_odd_texts(spark):
