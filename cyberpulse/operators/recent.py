@@ -9,8 +9,8 @@ attack.  Two facts keep this exact and bounded:
   limit, which Spark applies partially on the map side).
 * The ranking is a scan over ticks with a state of ``n`` locations.  Ticks
   are cut into chunks (one day by default); the state at a chunk's start is
-  the top ``n`` over all earlier chunks, computed in parallel from per-chunk
-  summaries, and each chunk is then scanned on its own.  A chunk's input is at
+  the top ``n`` over all earlier chunks, merged in parallel from blocks of
+  chunks, and each chunk is then scanned on its own.  A chunk's input is at
   most ``n`` rows per tick, whatever the data volume.
 """
 
@@ -28,11 +28,39 @@ _SCAN_SCHEMA = ("chunk long, tick long, rank int, latitude double, longitude dou
                 "last_us long")
 
 
-def _top_n(df: DataFrame, group: str, n: int) -> DataFrame:
-    w = Window.partitionBy(group).orderBy(F.col("last_us").desc(), F.col("last_seq").desc())
+def _top_n(df: DataFrame, group: list[str], n: int) -> DataFrame:
+    w = Window.partitionBy(*group).orderBy(F.col("last_us").desc(), F.col("last_seq").desc())
     return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
 
 
+def _latest_n(df: DataFrame, group: list[str], n: int) -> DataFrame:
+    """The ``n`` locations attacked last in each group, each with its last attack."""
+    last = (df.groupBy(*group, "latitude", "longitude").agg(F.max(F.struct("last_us", "last_seq")).alias("a"))
+            .select(*group, "latitude", "longitude", "a.last_us", "a.last_seq"))
+    return _top_n(last, group, n)
+
+
+def _earlier_top_n(summary: DataFrame, n: int) -> DataFrame:
+    """For each chunk, the top ``n`` over all chunks before it.
+
+    Chunks are merged in blocks of 1, 2, 4, 8 and so on.  Those before chunk ``c``
+    are made up of one block for each bit set in ``c``, so a chunk takes in a
+    logarithmic number of blocks, each cut to ``n`` locations.
+    """
+    span = summary.agg(F.struct(F.min("chunk").alias("first"), (F.max("chunk") - F.min("chunk")).alias("last"))).scalar()
+    first, last = span["first"], span["last"]
+    blocks = (summary.withColumn("chunk", F.col("chunk") - first)
+              .withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin(last)) - 1)))
+              .withColumn("block", F.expr("shiftright(chunk, level)"))
+              .where("block % 2 = 0"))
+    # An even block counts for the chunks of the odd block after it.
+    served = F.sequence(F.expr("shiftleft(block + 1, level)"),
+                        F.least(F.expr("shiftleft(block + 2, level)") - 1, last))
+    blocks = _latest_n(blocks, ["level", "block"], n).where(F.expr("shiftleft(block + 1, level)") <= last)
+    carried = blocks.withColumn("chunk", F.explode(served)).withColumn("chunk", F.col("chunk") + first)
+    return _latest_n(carried, ["chunk"], n)
+
+
 def _scanner(n: int):
     """The per-chunk scan.  Rows of a tick's interval are later than every
     row of earlier ticks, so the new ranking is the tick's own locations
@@ -89,20 +117,11 @@ def rank_recent(last: DataFrame, every: str | int, n: int = 100, chunk: str | in
     chunk_us = duration_micros(chunk)
     if chunk_us % step:
         raise ValueError("the chunk must be a whole number of ticks")
-    pruned = _top_n(last, "tick", n).withColumn(
+    pruned = _top_n(last, ["tick"], n).withColumn(
         "chunk", F.floor((F.col("tick") - F.lit(step)) / F.lit(chunk_us)).cast("long"))
 
-    summary = (pruned.groupBy("chunk", "latitude", "longitude")
-               .agg(F.max(F.struct("last_us", "last_seq")).alias("a"))
-               .select("chunk", "latitude", "longitude", "a.last_us", "a.last_seq"))
-    summary = _top_n(summary, "chunk", n)
-    last_chunk = pruned.agg(F.max("chunk")).scalar()
-    seeds = (summary.filter(F.col("chunk") < last_chunk)
-             .withColumn("chunk", F.explode(F.sequence(F.col("chunk") + 1, last_chunk, F.lit(1).cast("long"))))
-             .groupBy("chunk", "latitude", "longitude")
-             .agg(F.max(F.struct("last_us", "last_seq")).alias("a"))
-             .select("chunk", "latitude", "longitude", "a.last_us", "a.last_seq"))
-    seeds = _top_n(seeds, "chunk", n).withColumn("tick", F.lit(None).cast("long"))
+    summary = _latest_n(pruned, ["chunk"], n)
+    seeds = _earlier_top_n(summary, n).withColumn("tick", F.lit(None).cast("long"))
 
     scan_in = pruned.unionByName(seeds.select(*pruned.columns))
     return scan_in.groupBy("chunk").applyInPandas(_scanner(n), _SCAN_SCHEMA).drop("chunk")

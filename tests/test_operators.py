@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cyberpulse.operators import counts as K
 from cyberpulse.operators import spatial as G
 from cyberpulse.operators import ticks as T
 from cyberpulse.operators.filters import drop_protocol_noise
-from cyberpulse.operators.recent import recent_locations
+from cyberpulse.operators.recent import last_attacks, rank_recent, recent_locations
 from cyberpulse.operators.windows import hopping_counts
 from cyberpulse.sources import feed as S
 
@@ -127,6 +128,24 @@ def test_activity_tracking(ticks_df):
     assert top == {10: {loc[1], loc[3]}, 20: {loc[1], loc[5]}, 40: {loc[1], loc[3]}}
 
 
+def test_recent_locations_carried_over_many_chunks(spark):
+    rng = random.Random(4)
+    # A chunk for each one-second tick; a few of the seven locations are silent for long.
+    rows = [(at(rng.randrange(45) + rng.random() / 2), i, min(rng.randrange(40), 6) * 1.0, 0.0) for i in range(60)]
+    rows += [(at(0.9 + i), 100 + i, 7.0 + i, 0.0) for i in range(2)]
+    df = spark.createDataFrame(rows, "ts timestamp, event_id long, latitude double, longitude double")
+    last = last_attacks(df, "1 second", ts="ts")
+    got = {}
+    for r in rank_recent(last, "1 second", 5, chunk="1 second").collect():
+        got.setdefault(r["tick"], {})[r["rank"]] = r["latitude"]
+    want = {}
+    for tick in got:
+        end = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=tick)
+        seen = {place: (ts, i) for ts, i, place, _ in sorted(rows) if ts < end}
+        want[tick] = dict(enumerate(sorted(seen, key=seen.get, reverse=True)[:5], 1))
+    assert len(got) > 25 and got == want
+
+
 def test_noise_rule(spark):
     types = ["TELNET", "SMTP", "MICROSOFT-DS", "HTTPS", "MS-SQL-S", "WORMS", "SSH", None,
              "MALWARE", "SMTPS", "TELNETS", "telnet", ""]
