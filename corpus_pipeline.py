@@ -31,13 +31,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Rows that share an id are taken as copies of one document, of which one row
-    stays.  Rows without an id can't be compared and all stay.
+    Rows that share an id are taken as versions of one document, of which the one
+    whose text sorts first stays.  Rows without an id can't be
+    compared and all stay.
     """
     groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BITS)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*docs.columns), F.struct("text")).alias("row"))     # a struct, as null texts count too
+    return kept.select("row.*").union(docs.where("doc_id is null"))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
