@@ -187,3 +187,10 @@ def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
     got = corpus_pipeline.one_of_each_group(spark, df, "")
     assert got.columns == df.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
+@pytest.mark.parametrize("texts", [["z last of all words", "a first of many words"], ["some words stand here", None]])
+def test_of_versions_with_one_id_the_first_text_stays(spark, texts):
+    for order in (texts, texts[::-1]):
+        df = spark.createDataFrame([(1, t) for t in order], "doc_id long, text string")
+        assert [r.text for r in corpus_pipeline.one_of_each_group(spark, df, "").collect()] == [texts[1]]
