@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyberpulse.functions.columns import interval_end
-from cyberpulse.operators.spatial import getis_ord
+from cyberpulse.operators.spatial import block_increments, block_scale, block_weight, box_moments
 from cyberpulse.operators.ticks import next_tick
 from cyberpulse.schemas import NYC_BOX, Box
 
 CELL = ["cell_lat", "cell_lon"]
 
+# Counts that one task scatters and sums when publications are compared.
+COUNTS_PER_TASK = 50_000
+
 
 def changes_between_ticks(hot: DataFrame, ticks: DataFrame, every: str | int) -> DataFrame:
     """The cells of ``hot`` (tick, cell, gscore) that started or stopped since the
@@ -37,27 +40,53 @@ def published_counts(attacks: DataFrame, event_ts: str, arrival_ts: str, every:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def _publications(counts: DataFrame, box: Box) -> DataFrame:
+    """``tick, version, mean, spread, was_mean, was_spread``: the publications of each tick,
+    with the moments of its cell counts as of that one and of the one before."""
+    arrived = counts.groupBy("tick", *CELL, "published_at").agg(F.sum("count").alias("count"))
+    so_far = F.sum("count").over(Window.partitionBy("tick", *CELL).orderBy("published_at"))
+    steps = (arrived.withColumn("squares", F.col("count") * (2 * so_far - F.col("count")))
+             .groupBy("tick", F.col("published_at").alias("version"))
+             .agg(F.sum("count").alias("s1"), F.sum("squares").alias("s2")))
+    by_tick = Window.partitionBy("tick").orderBy("version")
+    steps = steps.withColumns({"all1": F.sum("s1").over(by_tick), "all2": F.sum("s2").over(by_tick)})
+    mean, spread = box_moments(F.col("all1"), F.col("all2"), box)
+    was_mean, was_spread = box_moments(F.col("all1") - F.col("s1"), F.col("all2") - F.col("s2"), box)
+    return steps.select("tick", "version", mean.alias("mean"), spread.alias("spread"),
+                        was_mean.alias("was_mean"), was_spread.alias("was_spread"))
+
+
 def hotspot_revisions(counts: DataFrame, box: Box = NYC_BOX) -> DataFrame:
     """What each publication adds to, withdraws from and rescores among the hot spots.
 
     ``counts`` are :func:`published_counts`.  A tick is scored again only at the
-    publications that bring it new rows: for each of these its counts so far are
-    summed, so the work grows with the corrections, not with hours times ticks.
+    publications that bring it new rows.  The neighbourhood sums are kept as steps,
+    one row for each publication that changes them, and meet the publications only
+    to be scored: the score before comes from the same row, so that no sort or
+    aggregate holds a tick's cells once for every publication.  Tasks are as many as
+    the rows need, as each row takes far more memory than its size in a shuffle shows.
     Returns ``published_at, tick, cell, change, gscore``.
     """
-    versions = counts.select("tick", F.col("published_at").alias("version")).distinct()
-    before = Window.partitionBy("tick").orderBy("version")      # a tick's publications
-    versions = versions.withColumn("next_version", F.lead("version").over(before))
-    so_far = (counts.join(versions.drop("next_version"), "tick").where(F.col("published_at") <= F.col("version"))
-              .groupBy(F.struct("tick", "version").alias("tick"), *CELL).agg(F.sum("count").alias("count")))
-    hot = getis_ord(so_far, box, positive_only=True).select("tick.tick", "tick.version", *CELL, "gscore")
-    earlier = (hot.join(versions, ["tick", "version"]).where(F.col("next_version").isNotNull())
-               .select("tick", F.col("next_version").alias("version"), *CELL, F.col("gscore").alias("was")))
-    change = (F.when(F.col("was").isNull(), "added").when(F.col("gscore").isNull(), "withdrawn")
-              .when(F.round("was", 6) != F.round("gscore", 6), "rescored"))
-    return (hot.join(earlier, ["tick", "version", *CELL], "full").withColumn("change", change)
-            .where(F.col("change").isNotNull())
-            .select(F.col("version").alias("published_at"), "tick", *CELL, "change", "gscore"))
+    counts = counts.repartition(counts.count() // COUNTS_PER_TASK + 1, "tick")
+    cells = Window.partitionBy("tick", *CELL).orderBy("published_at")
+    sums = (block_increments(counts, box)
+            .withColumns({"L": F.sum("added").over(cells), "until": F.lead("published_at").over(cells)})
+            .withColumn("was_L", F.col("L") - F.col("added")))
+    version, since = F.col("version"), F.col("published_at")
+    known = (version >= since) & (F.col("until").isNull() | (version < F.col("until")))
+    was_sum = F.when(version == since, F.col("was_L")).otherwise(F.col("L"))
+    above, was_above = F.col("L") - F.col("mean") * F.col("w"), was_sum - F.col("was_mean") * F.col("w")
+    hot, was_hot = (above > 0) & (F.col("spread") > 0), (was_above > 0) & (F.col("was_spread") > 0)
+    scored = (sums.withColumns({"w": block_weight(box=box).cast("double"), "scale": block_scale(box)})
+              .join(_publications(counts, box), "tick").where(known & (hot | was_hot))
+              .select("tick", "version", *CELL,
+                      F.when(hot, F.try_divide(above, F.col("spread") * F.col("scale"))).alias("gscore"),
+                      F.when(was_hot, F.try_divide(was_above, F.col("was_spread") * F.col("scale"))).alias("was")))
+    # Scores this far apart differ in their sixth place without being rounded.
+    differs = (F.abs(F.col("was") - F.col("gscore")) > 1e-5) | (F.round("was", 6) != F.round("gscore", 6))
+    change = F.when(F.col("was").isNull(), "added").when(F.col("gscore").isNull(), "withdrawn").otherwise("rescored")
+    return (scored.where(F.col("was").isNull() | F.col("gscore").isNull() | differs)
+            .select(version.alias("published_at"), "tick", *CELL, change.alias("change"), "gscore"))
 
 
 def score_trends(hot: DataFrame, ticks: DataFrame) -> DataFrame:
