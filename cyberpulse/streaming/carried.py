@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cyberpulse.functions.columns import interval_end, tick_millis, tick_text
+from cyberpulse.functions.columns import interval_end
 from cyberpulse.operators import spatial as G
-from cyberpulse.operators.activity import snapshot_records
+from cyberpulse.operators.activity import carry_records
 from cyberpulse.operators.filters import drop_protocol_noise, in_box, positive_hotspots
 from cyberpulse.operators.ticks import carry_forward, carry_range, next_tick, running_total
 from cyberpulse.schemas import NYC_BOX, Box
@@ -150,11 +150,7 @@ def start_activity_snapshots(records: DataFrame, out: str, state: str, checkpoin
     def finish(batch: DataFrame, batch_id: int) -> None:
         keep_first_records(table, batch_id, batch.select("latitude", "longitude", "r.*", F.col("tick").alias("first_tick")), buckets)
         ticks = batch.select("tick").distinct()
-        snaps = carry_forward(table.read().drop("first_seen", "batch_id", "part"), ticks, every).select(
-            "tick", "latitude", "longitude", tick_millis("tick").alias("key"),
-            tick_millis("tick").alias("timestamp"), tick_text("tick").alias("tick_text"),
-            "attack_type", "attack_subtype", "country", "city")
-        snapshot_records(snaps).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        carry_records(table.read(), ticks, every).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     return run_batches(per_tick, checkpoint, finish, trigger)
 

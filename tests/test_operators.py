@@ -294,3 +294,18 @@ def test_scale_settings_grow_with_input():
 def test_empty_tokens_of_a_java_style_split(spark, line, words):
     row = spark.createDataFrame([(line,)], "line string").select(C.tokenize("line", keep_leading_empty=True)).first()
     assert row[0] == words
+
+
+def test_snapshots_are_carried_by_many_tasks(spark, ticks_df):
+    many = ticks_df.where("event_id = 1").crossJoin(spark.range(200)).withColumn("latitude", F.col("id") / 7)
+    snaps = A.activity_snapshots(many.drop("id"), "10 seconds")
+    assert snaps.count() == 200
+    assert snaps.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_published_snapshots_are_whole_json(spark):
+    rows = [(1, at(1), at(1), 'A"}', None, None, 1e-5, -74.0, None, "C\\}")]
+    got = A.snapshot_records(spark.createDataFrame(rows, SCHEMA), "10 seconds").collect()
+    assert [r["record"] for r in got] == [
+        '{"attack_type":"A\\"}","attack_subtype":null,"timestamp":"1704067210000","latitude":1.0E-5,'
+        '"longitude":-74.0,"country":null,"city":"C\\\\}"}']
