@@ -303,6 +303,15 @@ def test_snapshots_are_carried_by_many_tasks(spark, ticks_df):
     assert snaps.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_snapshots_of_a_tick_follow_each_other(spark, ticks_df):
+    many = ticks_df.where("event_id = 1").crossJoin(spark.range(2000)).withColumn("latitude", F.col("id") / 7).drop("id")
+    later = many.limit(1).crossJoin(spark.range(1, 10)).withColumn(
+        "ingested_at", F.col("ingested_at") + F.make_dt_interval(secs=F.col("id") * 10)).drop("id")
+    rows = A.activity_snapshots(many.unionByName(later), "10 seconds").select("tick", F.spark_partition_id()).collect()
+    assert len(rows) == 20_000
+    assert sum(a != b for a, b in zip(rows, rows[1:])) < 1000
+
+
 def test_published_snapshots_are_whole_json(spark):
     rows = [(1, at(1), at(1), 'A"}', None, None, 1e-5, -74.0, None, "C\\}")]
     got = A.snapshot_records(spark.createDataFrame(rows, SCHEMA), "10 seconds").collect()
